@@ -22,9 +22,10 @@ from salescope.operators.model import customer_rollup, catalogued_purchases
 from salescope.operators.stats import chi_square, dense_counts, linear_trend, pearson
 from salescope.sources.tables import Star
 
-# A whole-table window over a result whose size is bounded by a catalogue or by the 12
-# months: the single partition it needs holds a handful of rows.
-_ALL_ROWS = Window.partitionBy()
+def _all_rows():
+    """A whole-table window, used only over results bounded by a catalogue or the 12
+    months: the single partition it needs holds a handful of rows."""
+    return Window.partitionBy()
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -155,7 +156,7 @@ def _distribution(star: Star, code: str, name: str, catalogue: DataFrame) -> Dat
         name,
         F.col("purchases").cast("long").alias("purchases"),
         round_half_up("total", 2).alias("amount"),
-        pct(F.col("purchases"), F.sum("purchases").over(_ALL_ROWS)).alias("pct"),
+        pct(F.col("purchases"), F.sum("purchases").over(_all_rows())).alias("pct"),
     )
 
 
@@ -198,7 +199,7 @@ def cash_vs_card(spark: SparkSession, folder: str) -> DataFrame:
         "group_name",
         F.col("purchases").cast("long").alias("purchases"),
         round_half_up("total", 2).alias("amount"),
-        rounded_ratio(F.col("total"), F.sum("total").over(_ALL_ROWS), scale=3, factor=100).alias("pct"),
+        rounded_ratio(F.col("total"), F.sum("total").over(_all_rows()), scale=3, factor=100).alias("pct"),
     )
 
 
@@ -228,7 +229,7 @@ def _flag_distribution(star: Star, flag: str) -> DataFrame:
         F.col(flag).cast("smallint").alias(flag),
         L.flag_name(flag).alias("label"),
         F.col("customers").cast("long").alias("customers"),
-        pct(F.col("customers"), F.sum("customers").over(_ALL_ROWS)).alias("pct"),
+        pct(F.col("customers"), F.sum("customers").over(_all_rows())).alias("pct"),
     )
 
 
