@@ -42,8 +42,8 @@ class GateFailed(RuntimeError):
         self.report = report
 
 
-def bound_lines(raw: DataFrame) -> DataFrame:
-    return bind_fields(extract_lines(raw))
+def bound_lines(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    return bind_fields(extract_lines(raw, headers))
 
 
 def read_raw_sales_of(raw: DataFrame) -> DataFrame:
@@ -82,14 +82,14 @@ def _in_domain(c: str) -> Column:
     return F.col(c).isin(*L.ALLOWED_CODES[c])
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
+def typed_lines(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every data line typed, with the sorted list of rules it breaks.
 
     Columns: ``line_id, file_name, line_no, line``, the 12 staging columns, ``valid`` and
     ``reasons``.  Reason codes: ``fields`` (not 12 fields or the header does not name
     them; no other reason then), ``null:C``, ``type:C``, ``domain:C`` and ``range:C``.
     """
-    b = bound_lines(raw)
+    b = bound_lines(raw, headers)
     typed = b.select("line_id", *KEY_COLUMNS, "line", "bound",
                      *[F.col(text_column(c)) for c in STAGED_COLUMNS],
                      *[parse_field(F.col(text_column(c)), STAGED_TYPES[c]).alias(c) for c in STAGED_COLUMNS])

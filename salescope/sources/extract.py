@@ -27,15 +27,23 @@ def text_column(column: str) -> str:
     return f"{column}_text"
 
 
-def extract_lines(raw: DataFrame) -> DataFrame:
+def header_lines(raw: DataFrame) -> DataFrame:
+    """``(file_name, header)``: the split first line of each file present in ``raw``."""
+    return (raw.where(F.col("line_no") == 1)
+            .select("file_name", F.split(strip_one_cr(F.col("text")), ";", -1).alias("header")))
+
+
+def extract_lines(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines with their file's header: every line except line 1 of its file and
     lines that are empty after dropping one trailing carriage return.
 
+    ``headers`` (``file_name, header``) defaults to the header lines found in ``raw``;
+    a stream passes the headers of every file seen so far.
     Columns: ``line_id, file_name, line_no, line, fields, header``.
     """
     lines = raw.select("line_id", "file_name", "line_no", strip_one_cr(F.col("text")).alias("line"))
-    headers = (lines.where(F.col("line_no") == 1)
-               .select("file_name", F.split("line", ";", -1).alias("header")))
+    if headers is None:
+        headers = header_lines(raw)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     return (data.join(bounded_broadcast(headers), "file_name", "left")
             .withColumn("fields", F.split("line", ";", -1)))

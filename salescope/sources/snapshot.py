@@ -20,6 +20,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("snapshot", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -29,6 +30,11 @@ def new_snapshot(root: str, name: str | None = None) -> str:
     return f"{root.rstrip('/')}/snapshots/{name or stamp + '-' + uuid.uuid4().hex[:8]}"
 
 
+def batch_snapshot(root: str, batch_id: int) -> str:
+    """Path of a new attempt folder for stream batch ``batch_id`` under ``root``."""
+    return f"{root.rstrip('/')}/snapshots/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_table(df: DataFrame, snapshot: str, table: str, partition_by=(), fmt: str = "parquet") -> str:
     """Write ``df`` as ``table`` of ``snapshot``; fails if that table already exists."""
     path = f"{snapshot}/{table}"
@@ -39,10 +45,11 @@ def write_table(df: DataFrame, snapshot: str, table: str, partition_by=(), fmt:
     return path
 
 
-def publish(spark: SparkSession, root: str, snapshot: str) -> None:
-    """Make ``snapshot`` the current one."""
+def publish(spark: SparkSession, root: str, snapshot: str, batch_id: int | None = None) -> None:
+    """Make ``snapshot`` the current one (or the current output of stream batch
+    ``batch_id``)."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    record = spark.createDataFrame([(snapshot.rsplit("/", 1)[-1], snapshot, now)], _LOG_SCHEMA)
+    record = spark.createDataFrame([(snapshot.rsplit("/", 1)[-1], snapshot, now, batch_id)], _LOG_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_published")
 
 
@@ -54,3 +61,19 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
         return None
     latest = log.orderBy(F.desc("published_at"), F.desc("snapshot")).select("path").limit(1).collect()
     return latest[0][0] if latest else None
+
+
+def published_batches(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the published output of every stream batch, the latest attempt of each.
+
+    A batch replayed after a restart publishes again; only its latest attempt counts, so
+    no batch is counted twice.
+    """
+    try:
+        log = spark.read.schema(_LOG_SCHEMA).json(f"{root.rstrip('/')}/_published")
+    except Exception:
+        return []
+    latest = (log.where(F.col("batch_id").isNotNull())
+              .groupBy("batch_id")
+              .agg(F.max_by("path", F.struct("published_at", "snapshot")).alias("path")))
+    return sorted(r[0] for r in latest.select("path").collect())
