@@ -22,6 +22,9 @@ from salescope.functions import labels as L
 from salescope.operators.joins import bounded_broadcast
 from salescope.sources.tables import Star
 
+#: Column of a pre-aggregated purchase table holding how many purchases each row stands for.
+ROWS_COL = "_rows"
+
 SALES_VIEW_COLUMNS = (
     "customer_id", "age", "gender", "gender_name", "total_spend", "purchase_count",
     "newsletter", "newsletter_name", "voucher", "voucher_name", "purchase_id", "purchase_date",
@@ -47,9 +50,11 @@ def customer_rollup(star: Star, keys: dict[str, Column], customer_columns=(),
     sum) and the requested ``customer_columns`` of the customer dimension.  Customers
     missing from the dimension drop, as in the sales view.
     """
-    rows = catalogued_purchases(star).select("customer_id", "amount",
+    weighted = ROWS_COL in star.purchases.columns
+    weight = F.col(ROWS_COL) if weighted else F.lit(1).cast("long")
+    rows = catalogued_purchases(star).select("customer_id", "amount", weight.alias(ROWS_COL),
                                             *[c.alias(k) for k, c in keys.items()])
-    aggs = [F.count(F.lit(1)).alias("purchases")]
+    aggs = [F.sum(ROWS_COL).alias("purchases")]
     if amount:
         aggs.append(F.sum("amount").alias("amount"))
     reduced = rows.groupBy("customer_id", *keys.keys()).agg(*aggs)
@@ -58,6 +63,19 @@ def customer_rollup(star: Star, keys: dict[str, Column], customer_columns=(),
     return reduced.join(customers, "customer_id", how)
 
 
+def sales_cube(star: Star) -> DataFrame:
+    """Sales-set purchases reduced to one row per customer, date, payment and channel.
+
+    ``_rows`` counts the purchases behind each row and ``amount`` is their exact sum.  A
+    :class:`Star` whose purchases are this cube answers every aggregate question like the
+    full table does, while reading a fraction of the rows: build it once, write it, and
+    run many questions over it.
+    """
+    sales = catalogued_purchases(star).join(star.shopper.select("customer_id"), "customer_id", "left_semi")
+    return (sales.groupBy("customer_id", "purchase_date", "payment_id", "channel_id")
+            .agg(F.count(F.lit(1)).alias(ROWS_COL), F.sum("amount").alias("amount")))
+
+
 def sales_view(star: Star) -> DataFrame:
     """One wide row per sales-set purchase with labels and calendar columns."""
     rows = (star.purchases

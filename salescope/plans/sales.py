@@ -90,14 +90,22 @@ def _best_and_worst(months: DataFrame) -> DataFrame:
     )))
 
 
+def extreme_months_of(star: Star) -> DataFrame:
+    return _best_and_worst(monthly_sales_of(star))
+
+
 def extreme_months(spark: SparkSession, folder: str) -> DataFrame:
     """Best and worst month by rounded total amount; ties go to the earlier month."""
-    return _best_and_worst(monthly_sales_of(_star(spark, folder)))
+    return extreme_months_of(_star(spark, folder))
 
 
 def monthly_sales_with_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Every month's sales figures with the best and worst month marked."""
-    months = monthly_sales_of(_star(spark, folder))
+    return monthly_sales_with_extremes_of(_star(spark, folder))
+
+
+def monthly_sales_with_extremes_of(star: Star) -> DataFrame:
+    months = monthly_sales_of(star)
     best = F.row_number().over(Window.orderBy(F.desc("amount"), F.asc("month"))) == 1
     worst = F.row_number().over(Window.orderBy(F.asc("amount"), F.asc("month"))) == 1
     return months.withColumns({"is_best": best, "is_worst": worst})
@@ -124,7 +132,11 @@ def monthly_promotions(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_promotion_months(spark: SparkSession, folder: str) -> DataFrame:
     """Month with most newsletter purchases and month with most voucher purchases."""
-    m = monthly_promotions_of(_star(spark, folder))
+    return peak_promotion_months_of(_star(spark, folder))
+
+
+def peak_promotion_months_of(star: Star) -> DataFrame:
+    m = monthly_promotions_of(star)
     picked = m.agg(
         F.min_by(F.struct("month", "month_name", F.col("newsletter_purchases").alias("n")),
                  F.struct(-F.col("newsletter_purchases"), F.col("month"))).alias("nl"),
@@ -180,7 +192,10 @@ def channel_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Number and amount of sales per payment method with its cash flag."""
-    star = _star(spark, folder)
+    return payment_sales_of(_star(spark, folder))
+
+
+def payment_sales_of(star: Star) -> DataFrame:
     per = (_named(star, "payment_id", star.payments)
            .groupBy("payment_name", "is_cash")
            .agg(F.sum("purchases").alias("purchases"), F.sum("total").alias("total")))
@@ -190,7 +205,10 @@ def payment_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def cash_vs_card(spark: SparkSession, folder: str) -> DataFrame:
     """Cash sales against every other payment method, with each side's share of amount."""
-    star = _star(spark, folder)
+    return cash_vs_card_of(_star(spark, folder))
+
+
+def cash_vs_card_of(star: Star) -> DataFrame:
     group = F.when(F.col("is_cash"), F.lit(L.CASH_GROUP)).otherwise(F.lit(L.CARD_GROUP))
     per = (_named(star, "payment_id", star.payments)
            .groupBy(group.alias("group_name"))
@@ -205,7 +223,11 @@ def cash_vs_card(spark: SparkSession, folder: str) -> DataFrame:
 
 def extreme_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Most and least used channel by purchases; ties go to the first name."""
-    d = channel_distribution_of(_star(spark, folder))
+    return extreme_channels_of(_star(spark, folder))
+
+
+def extreme_channels_of(star: Star) -> DataFrame:
+    d = channel_distribution_of(star)
     picked = d.agg(
         F.min_by(F.struct("channel_name", "purchases"),
                  F.struct(-F.col("purchases"), F.col("channel_name"))).alias("most"),
@@ -223,7 +245,7 @@ def extreme_channels(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------- customers
 
 
-def _flag_distribution(star: Star, flag: str) -> DataFrame:
+def flag_distribution_of(star: Star, flag: str) -> DataFrame:
     per = star.shopper.groupBy(flag).agg(F.count(F.lit(1)).alias("customers"))
     return per.select(
         F.col(flag).cast("smallint").alias(flag),
@@ -235,17 +257,21 @@ def _flag_distribution(star: Star, flag: str) -> DataFrame:
 
 def newsletter_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Customers by newsletter code with their share; null is its own group."""
-    return _flag_distribution(_star(spark, folder), "newsletter")
+    return flag_distribution_of(_star(spark, folder), "newsletter")
 
 
 def voucher_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Customers by voucher code with their share; null is its own group."""
-    return _flag_distribution(_star(spark, folder), "voucher")
+    return flag_distribution_of(_star(spark, folder), "voucher")
 
 
 def flag_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Customer counts for newsletter and voucher by yes/no state, zeros included."""
-    s = _star(spark, folder).shopper
+    return flag_comparison_of(_star(spark, folder))
+
+
+def flag_comparison_of(star: Star) -> DataFrame:
+    s = star.shopper
     c = s.agg(
         F.count(F.lit(1)).alias("all"),
         F.count_if(F.col("newsletter") == 1).alias("nl"),
@@ -369,7 +395,7 @@ def all_distributions(spark: SparkSession, folder: str) -> DataFrame:
         F.col("channel_name").alias("label"), F.col("purchases").alias("n"), "amount", "pct")
     parts = [month, pay, chan]
     for flag in ("newsletter", "voucher"):
-        parts.append(_flag_distribution(star, flag).select(
+        parts.append(flag_distribution_of(star, flag).select(
             F.lit(flag).alias("distribution"), _code_text(flag).alias("category"), "label",
             F.col("customers").alias("n"), F.lit(None).cast("double").alias("amount"), "pct"))
     out = parts[0].select(cols)

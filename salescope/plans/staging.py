@@ -322,7 +322,10 @@ def basic_statistics(spark: SparkSession, folder: str) -> DataFrame:
     Age, spend and purchase count come from the customer table (one row per customer);
     amount and session length from the purchase table.  No join is needed.
     """
-    star = Star.read(spark, folder)
+    return basic_statistics_of(Star.read(spark, folder))
+
+
+def basic_statistics_of(star: Star) -> DataFrame:
     customers = _summary_rows(star.shopper, ("age", "total_spend", "purchase_count"))
     purchases = _summary_rows(star.purchases, ("amount", "session_seconds")).withColumn(
         "_order", F.col("_order") + 3)
