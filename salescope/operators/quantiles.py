@@ -5,12 +5,13 @@ aggregation buffer; for money columns of a very large table that is one task hol
 millions of values.  Here the work is spread out instead:
 
 1. values are reduced map-side to ``(key, value, cnt)`` -- one row per distinct value;
-2. each key's distinct values are cut into ``buckets`` value ranges, with boundaries taken
-   from ``percentile_approx`` (a small, bounded result: ``buckets`` values per key,
-   fetched once so every recomputation buckets alike);
-3. per-bucket totals give every bucket's first rank (a table of keys x buckets rows);
-4. only the buckets holding a wanted rank are scanned with a running sum, each bucket
-   in its own task.
+2. one small job fetches each key's value count, distinct count and approximate bucket
+   boundaries (a bounded result: ``buckets`` values per key), from which the wanted ranks
+   are computed exactly on the driver;
+3. a key with few distinct values (a checked bound) is ranked by one running sum in one
+   partition; a larger key is cut into value ranges, whose first ranks come from a table
+   of keys x buckets rows, and each range is ranked in its own task;
+4. only the rows holding a wanted rank are kept, a handful per key.
 
 The quantile of probability ``q`` over ``n`` values is taken at zero-based rank
 ``h = (n - 1) * q``: ``v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)])``, the
@@ -19,6 +20,8 @@ same linear interpolation pandas, NumPy and Spark's ``percentile`` use.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,75 +54,81 @@ def _bucket_of(value: Column, bounds: Column) -> Column:
     return F.size(F.filter(bounds, lambda b: b < value))
 
 
+def _targets(n: int, probs) -> list[tuple[float, int, int, Decimal]]:
+    """``(prob, lo, hi, frac)`` with ``h = (n - 1) * prob`` computed exactly."""
+    out = []
+    for p in probs:
+        h = Decimal(n - 1) * Decimal(str(p))
+        lo = int(h.to_integral_value(rounding="ROUND_FLOOR"))
+        hi = int(h.to_integral_value(rounding="ROUND_CEILING"))
+        out.append((p, lo, hi, h - lo))
+    return out
+
+
 def exact_quantiles(counts: DataFrame, probabilities, key: str = "variable",
-                    value: str = "value", buckets: int = 64) -> DataFrame:
+                    value: str = "value", buckets: int = 64,
+                    single_pass_limit: int = 200_000) -> DataFrame:
     """``(key, prob, quantile)`` for every key of ``counts`` and each probability.
 
-    ``counts`` is the output of :func:`value_counts`.  ``quantile`` has the type of
-    ``value`` widened to hold the interpolation exactly.
+    ``counts`` is the output of :func:`value_counts`.  One small job first fetches, per
+    key, the number of values, the number of distinct values and approximate bucket
+    boundaries (at most ``buckets`` values per key).  Keys with at most
+    ``single_pass_limit`` distinct values are ranked in one window partition each; larger
+    keys are cut into value ranges whose first ranks come from a table of keys x buckets
+    rows, so no task holds more than a bucket.  ``quantile`` is exact (decimal).
     """
     probs = [float(p) for p in probabilities]
-    # Bucket boundaries: approximate quantiles of the distinct values of each key.  The
-    # result has at most ``buckets`` values per key, and its exact values do not matter
-    # for correctness, only for balance.
     cuts = [i / buckets for i in range(1, buckets)]
-    # The boundaries are fetched once and used as literals, so that every branch of the
-    # plan below assigns a value to the same bucket even if a stage is recomputed.
-    bounds = {
-        row[0]: sorted(set(row[1] or []))
-        for row in counts.groupBy(key).agg(F.percentile_approx(value, cuts, 10 * buckets)).collect()
-    }
+    info = counts.groupBy(key).agg(
+        F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("distinct"),
+        F.percentile_approx(value, cuts, 10 * buckets).alias("bounds")).collect()
     value_type = counts.schema[value].dataType.simpleString()
-    bound_map = F.create_map(*[
-        x for k, vs in bounds.items()
-        for x in (F.lit(k), F.array(*[F.lit(v).cast(value_type) for v in vs]).cast(f"array<{value_type}>"))
-    ]) if bounds else None
-    if bound_map is None:
-        with_bucket = counts.withColumn("bucket", F.lit(0))
+    array_type = f"array<{value_type}>"
+    out_schema = f"{key} {counts.schema[key].dataType.simpleString()}, prob double, quantile decimal(38,9)"
+    if not info:
+        return counts.sparkSession.createDataFrame([], out_schema)
+
+    # Boundaries only for keys too large to rank in one partition; fetched once and used as
+    # literals so that every recomputation assigns the same buckets.
+    large = {r[key]: sorted(set(r["bounds"] or [])) for r in info if r["distinct"] > single_pass_limit}
+    if large:
+        bound_map = F.create_map(*[x for k, vs in large.items()
+                                   for x in (F.lit(k), F.array(*[F.lit(v) for v in vs]).cast(array_type))])
+        bucket = F.coalesce(_bucket_of(F.col(value), F.element_at(bound_map, F.col(key))), F.lit(0))
     else:
-        with_bucket = counts.withColumn(
-            "bucket", _bucket_of(F.col(value), F.coalesce(F.element_at(bound_map, F.col(key)),
-                                                          F.array().cast(f"array<{value_type}>"))))
-
-    # First rank (0-based) of each bucket: keys x buckets rows, small by construction.
-    totals = with_bucket.groupBy(key, "bucket").agg(F.sum("cnt").alias("bucket_rows"))
-    per_key = Window.partitionBy(key).orderBy("bucket")
-    offsets = (totals
-               .withColumn("first_rank", F.sum("bucket_rows").over(per_key) - F.col("bucket_rows"))
-               .withColumn("n", F.sum("bucket_rows").over(Window.partitionBy(key))))
-
-    # Wanted ranks: floor and ceiling of h = (n - 1) * q for each probability.
-    prob_rows = F.explode(F.array(*[F.lit(p).cast("decimal(10,6)") for p in probs])).alias("prob")
-    sizes = offsets.select(key, "n").distinct()
-    targets = (sizes.select(key, "n", prob_rows)
-               .withColumn("h", (F.col("n") - 1).cast("decimal(20,0)") * F.col("prob"))
-               .withColumn("lo", F.floor("h").cast("long"))
-               .withColumn("hi", F.ceil("h").cast("long"))
-               .withColumn("frac", F.col("h") - F.col("lo")))
-    wanted = (targets.select(key, F.explode(F.array_distinct(F.array("lo", "hi"))).alias("rank")))
-    located = (wanted.join(offsets, key)
-               .where((F.col("rank") >= F.col("first_rank"))
-                      & (F.col("rank") < F.col("first_rank") + F.col("bucket_rows")))
-               .select(key, "bucket", "rank"))
-
-    # Running counts inside the buckets that hold a wanted rank only.
-    candidates = with_bucket.join(F.broadcast(located.select(key, "bucket").distinct()),
-                                  [key, "bucket"], "left_semi")
+        bucket = F.lit(0)
+    with_bucket = counts.withColumn("bucket", bucket)
+    if large:
+        totals = with_bucket.groupBy(key, "bucket").agg(F.sum("cnt").alias("bucket_rows"))
+        # keys x buckets rows: small by construction.
+        offsets = totals.select(key, "bucket", (F.sum("bucket_rows").over(
+            Window.partitionBy(key).orderBy("bucket")) - F.col("bucket_rows")).alias("first_rank"))
+        with_bucket = with_bucket.join(F.broadcast(offsets), [key, "bucket"])
+    else:
+        with_bucket = with_bucket.withColumn("first_rank", F.lit(0).cast("long"))
+
+    targets = {r[key]: _targets(r["n"], probs) for r in info}
+    wanted = F.create_map(*[x for k, ts in targets.items()
+                            for x in (F.lit(k), F.array(*[F.lit(r) for t in ts for r in (t[1], t[2])]))])
     in_bucket = Window.partitionBy(key, "bucket").orderBy(value)
-    running = (candidates
-               .withColumn("upto", F.sum("cnt").over(in_bucket))
-               .join(F.broadcast(offsets.select(key, "bucket", "first_rank")), [key, "bucket"])
-               .withColumn("end_rank", F.col("first_rank") + F.col("upto"))
-               .withColumn("start_rank", F.col("end_rank") - F.col("cnt")))
-    at_rank = (running.join(F.broadcast(located), [key, "bucket"])
-               .where((F.col("rank") >= F.col("start_rank")) & (F.col("rank") < F.col("end_rank")))
-               .select(key, "rank", F.col(value).alias("v")))
-
-    lo = at_rank.select(key, F.col("rank").alias("lo"), F.col("v").alias("v_lo"))
-    hi = at_rank.select(key, F.col("rank").alias("hi"), F.col("v").alias("v_hi"))
-    return (targets.join(lo, [key, "lo"]).join(hi, [key, "hi"])
-            .select(key, F.col("prob").cast("double").alias("prob"),
-                    (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("quantile")))
+    ranked = (with_bucket
+              .withColumn("end_rank", F.col("first_rank") + F.sum("cnt").over(in_bucket))
+              .withColumn("start_rank", F.col("end_rank") - F.col("cnt")))
+    hits = (ranked
+            .select(key, value, F.explode(F.filter(F.element_at(wanted, F.col(key)),
+                                                   lambda r: (r >= F.col("start_rank")) & (r < F.col("end_rank"))))
+                    .alias("rank"))
+            .groupBy(key).agg(F.map_from_entries(F.collect_set(F.struct("rank", value))).alias("at")))
+    rows = []
+    for k, ts in targets.items():
+        for p, lo, hi, frac in ts:
+            v_lo = F.element_at("at", F.lit(lo))
+            v_hi = F.element_at("at", F.lit(hi))
+            q = v_lo + F.lit(frac).cast("decimal(20,9)") * (v_hi - v_lo)
+            rows.append(F.when(F.col(key) == F.lit(k),
+                               F.struct(F.lit(p).alias("prob"), q.cast("decimal(38,9)").alias("quantile"))))
+    per_key = hits.select(key, F.filter(F.array(*rows), lambda x: x.isNotNull()).alias("qs"))
+    return per_key.select(key, F.inline("qs"))
 
 
 def quantile_columns(counts: DataFrame, named_probs: dict[str, float], key: str = "variable",

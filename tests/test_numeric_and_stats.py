@@ -41,8 +41,8 @@ def _percentile(values, q):
     return s[lo] + (h - lo) * (s[hi] - s[lo])
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 64])
-def test_exact_quantiles_match_linear_interpolation(spark, buckets):
+@pytest.mark.parametrize("buckets,limit", [(1, 0), (3, 0), (64, 0), (64, 200_000)])
+def test_exact_quantiles_match_linear_interpolation(spark, buckets, limit):
     rng = random.Random(7)
     rows = ([("a", Decimal(rng.randint(0, 50))) for _ in range(301)]
             + [("b", Decimal(rng.randint(0, 99999)) / 1000) for _ in range(1000)]
@@ -50,7 +50,8 @@ def test_exact_quantiles_match_linear_interpolation(spark, buckets):
     df = spark.createDataFrame(rows, "variable string, value decimal(18,3)")
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     got = {(r["variable"], r["prob"]): float(r["quantile"])
-           for r in quantiles.exact_quantiles(quantiles.value_counts(df), probs, buckets=buckets).collect()}
+           for r in quantiles.exact_quantiles(quantiles.value_counts(df), probs, buckets=buckets,
+                                                       single_pass_limit=limit).collect()}
     for key in "abcd":
         values = [float(v) for k, v in rows if k == key]
         for q in probs:
