@@ -58,9 +58,9 @@ def customer_rollup(star: Star, keys: dict[str, Column], customer_columns=(),
     if amount:
         aggs.append(F.sum("amount").alias("amount"))
     reduced = rows.groupBy("customer_id", *keys.keys()).agg(*aggs)
-    customers = star.shopper.select("customer_id", *customer_columns)
-    how = "inner" if customer_columns else "left_semi"
-    return reduced.join(customers, "customer_id", how)
+    # An inner join on the customer key, as in the sales view.  (A semi join would be
+    # pushed below the aggregate by the optimizer and shuffle every purchase row.)
+    return reduced.join(star.shopper.select("customer_id", *customer_columns), "customer_id")
 
 
 def sales_cube(star: Star) -> DataFrame:
@@ -71,9 +71,10 @@ def sales_cube(star: Star) -> DataFrame:
     full table does, while reading a fraction of the rows: build it once, write it, and
     run many questions over it.
     """
-    sales = catalogued_purchases(star).join(star.shopper.select("customer_id"), "customer_id", "left_semi")
-    return (sales.groupBy("customer_id", "purchase_date", "payment_id", "channel_id")
-            .agg(F.count(F.lit(1)).alias(ROWS_COL), F.sum("amount").alias("amount")))
+    reduced = (catalogued_purchases(star)
+               .groupBy("customer_id", "purchase_date", "payment_id", "channel_id")
+               .agg(F.count(F.lit(1)).alias(ROWS_COL), F.sum("amount").alias("amount")))
+    return reduced.join(star.shopper.select("customer_id"), "customer_id")
 
 
 def sales_view(star: Star) -> DataFrame:

@@ -261,7 +261,10 @@ def orphan_rows_of(star: Star) -> DataFrame:
                                ("payment", "payment_id", star.payments),
                                ("channel", "channel_id", star.channels)):
         keys = star.purchases.where(F.col(key).isNotNull()).select(key).distinct()
-        missing = keys.join(parent.select(key), key, "left_anti")
+        # Outer join and null test rather than an anti join, which the optimizer would
+        # push below the distinct and run on every purchase row.
+        known = parent.select(key, F.lit(True).alias("_known"))
+        missing = keys.join(known, key, "left").where(F.col("_known").isNull()).select(key)
         parts.append(star.purchases.join(bounded_broadcast(missing), key, "left_semi")
                      .select("purchase_id", F.lit(label).alias("foreign_key"),
                              F.col(key).cast("long").alias("value")))
