@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from salescope.functions import labels as L
 from salescope.functions.extract_text import parse_date, parse_field
 from salescope.operators import profile
+from salescope.operators.partitioning import spread
 from salescope.schema import CODED_COLUMNS, NUMERIC_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA, STAGED_TYPES
 from salescope.session import run_dir
 from salescope.sources import snapshot
-from salescope.sources.extract import bind_fields, extract_lines, text_column
+from salescope.sources.extract import bind_fields, extract_lines, header_lines, text_column
 from salescope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,10 @@ class GateFailed(RuntimeError):
 
 
 def bound_lines(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    return bind_fields(extract_lines(raw, headers))
+    """Data lines with their text fields bound by header name, spread over the cluster.
+
+    Headers come from the input as read; only the data lines are spread."""
+    return bind_fields(extract_lines(spread(raw), header_lines(raw) if headers is None else headers))
 
 
 def read_raw_sales_of(raw: DataFrame) -> DataFrame:

@@ -28,24 +28,32 @@ def text_column(column: str) -> str:
 
 
 def header_lines(raw: DataFrame) -> DataFrame:
-    """``(file_name, header)``: the split first line of each file present in ``raw``."""
-    return (raw.where(F.col("line_no") == 1)
-            .select("file_name", F.split(strip_one_cr(F.col("text")), ";", -1).alias("header")))
+    """``(file_name, header, perm, header_ok)`` for each file present in ``raw``.
+
+    ``perm`` holds, for each staging column in order, the 0-based position of its field in
+    that file (-1 when the header does not name it); ``header_ok`` is true when all 12
+    are named.  Computing this once per file keeps the per-line work to indexing.
+    """
+    heads = (raw.where(F.col("line_no") == 1)
+             .select("file_name", F.split(strip_one_cr(F.col("text")), ";", -1).alias("header")))
+    perm = F.array(*[(F.array_position("header", name) - 1).cast("int") for name, _ in EXTRACT_HEADER])
+    return (heads.withColumn("perm", perm)
+            .withColumn("header_ok", ~F.exists("perm", lambda p: p < 0)))
 
 
 def extract_lines(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines with their file's header: every line except line 1 of its file and
     lines that are empty after dropping one trailing carriage return.
 
-    ``headers`` (``file_name, header``) defaults to the header lines found in ``raw``;
+    ``headers`` (from :func:`header_lines`) defaults to the header lines found in ``raw``;
     a stream passes the headers of every file seen so far.
-    Columns: ``line_id, file_name, line_no, line, fields, header``.
+    Columns: ``line_id, file_name, line_no, line, fields, perm, header_ok``.
     """
     lines = raw.select("line_id", "file_name", "line_no", strip_one_cr(F.col("text")).alias("line"))
     if headers is None:
         headers = header_lines(raw)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    return (data.join(bounded_broadcast(headers), "file_name", "left")
+    return (data.join(bounded_broadcast(headers.select("file_name", "perm", "header_ok")), "file_name", "left")
             .withColumn("fields", F.split("line", ";", -1)))
 
 
@@ -55,12 +63,9 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     ``bound`` is true when the line has exactly 12 fields and its header names all 12;
     otherwise every text column is null.
     """
-    positions = {col: F.array_position("header", name) for name, col in EXTRACT_HEADER}
-    names_ok = F.lit(True)
-    for pos in positions.values():
-        names_ok = names_ok & F.coalesce(pos > 0, F.lit(False))
-    bound = (F.size("fields") == FIELD_COUNT) & names_ok
-    return lines.withColumn("bound", bound).withColumns({
-        text_column(col): F.when(F.col("bound"), clean_field(F.get(F.col("fields"), pos - 1)))
-        for col, pos in positions.items()
+    bound = F.coalesce(F.col("header_ok"), F.lit(False)) & (F.size("fields") == FIELD_COUNT)
+    with_bound = lines.withColumn("bound", bound)
+    return with_bound.withColumns({
+        text_column(col): F.when(F.col("bound"), clean_field(F.get(F.col("fields"), F.col("perm")[i])))
+        for i, (_, col) in enumerate(EXTRACT_HEADER)
     })

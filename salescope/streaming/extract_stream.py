@@ -39,6 +39,8 @@ RAW_SCHEMA = T.StructType([
 HEADER_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("header", T.ArrayType(T.StringType())),
+    T.StructField("perm", T.ArrayType(T.IntegerType())),
+    T.StructField("header_ok", T.BooleanType()),
 ])
 
 
