@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions.numeric import exact_mean, pct, round_half_up
-from salescope.operators.quantiles import (VALUE_TYPE, modes, quantile_columns, to_long,
-                                           value_counts)
+from salescope.operators.quantiles import counts_info, quantile_columns, to_long, value_counts
+from salescope.session import run_dir
 
 
 def _rows_of(structs: list[Column]) -> Column:
@@ -68,30 +68,64 @@ def _spec(df: DataFrame, columns, name: str = "column_name") -> DataFrame:
     return df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], schema)
 
 
+def _counts(df: DataFrame, cols) -> DataFrame:
+    """Value counts of ``cols`` (at most one row per distinct value), read by several
+    small jobs.
+
+    A large input (at least as many splits as the cluster has cores) has its counts
+    written once as a table in the shared work folder, which costs far less than scanning
+    the input again for every job.  A small input is simply recomputed: there the fixed
+    cost of a write is the larger one.
+    """
+    spark = df.sparkSession
+    counts = value_counts(to_long(df, cols, key="column_name"), key="column_name")
+    if df.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return counts
+    path = f"{run_dir(spark, 'value_counts')}/counts"
+    counts.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+_INFO_SCHEMA = T.StructType([
+    T.StructField("column_name", T.StringType()), T.StructField("_order", T.IntegerType()),
+    T.StructField("n", T.LongType()), T.StructField("total", T.DecimalType(38, 3)),
+    T.StructField("min", T.DecimalType(18, 3)), T.StructField("max", T.DecimalType(18, 3)),
+    T.StructField("mode", T.DecimalType(18, 3)), T.StructField("_mean", T.DoubleType()),
+])
+
+
 def numeric_summary(df: DataFrame, columns, buckets: int = 64) -> DataFrame:
     """Unrounded summary per column, nulls ignored.
 
-    Columns: ``column_name, n, total, std, min, max, median, mode, _order`` where ``total``
-    is the exact sum (decimal) so that callers can round the mean exactly.
+    Columns: ``column_name, _order, n, total, min, max, mode, median, std`` where
+    ``total`` is the exact sum (decimal) so that callers can round the mean exactly.  Every
+    figure is computed from the value counts: one small job for the simple figures, one
+    for the median and the deviation (centred on the exact mean, so it stays accurate).
     """
     cols = list(columns)
-    wide = df.agg(*[x for i, c in enumerate(cols) for x in (
-        F.count(c).alias(f"n{i}"),
-        F.sum(F.col(c).cast(VALUE_TYPE)).cast("decimal(38,3)").alias(f"s{i}"),
-        F.stddev_samp(F.col(c).cast("double")).alias(f"d{i}"),
-        F.min(F.col(c).cast(VALUE_TYPE)).alias(f"lo{i}"),
-        F.max(F.col(c).cast(VALUE_TYPE)).alias(f"hi{i}"),
-    )])
-    simple = wide.select(_rows_of([
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"s{i}").alias("total"),
-                 F.col(f"d{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-        for i, c in enumerate(cols)]))
-    counts = value_counts(to_long(df, cols, key="column_name"), key="column_name")
-    med = quantile_columns(counts, {"median": 0.5}, key="column_name", buckets=buckets)
-    mod = modes(counts, key="column_name")
-    return (_spec(df, cols).join(simple, "column_name", "left")
-            .join(F.broadcast(med), "column_name", "left")
-            .join(F.broadcast(mod), "column_name", "left"))
+    counts = _counts(df, cols)
+    info = counts_info(counts, key="column_name", buckets=buckets)
+    by_name = {r["column_name"]: r for r in info}
+    rows = []
+    for i, c in enumerate(cols):
+        r = by_name.get(c)
+        if r is None:
+            rows.append((c, i, 0, None, None, None, None, None))
+        else:
+            mean = float(r["total"]) / r["n"] if r["n"] else None
+            rows.append((c, i, r["n"], r["total"], r["min"], r["max"], r["mode"], mean))
+    simple = df.sparkSession.createDataFrame(rows, _INFO_SCHEMA)
+    med = quantile_columns(counts, {"median": 0.5}, key="column_name", buckets=buckets, info=info)
+    means = F.create_map(*[x for r in rows if r[7] is not None for x in (F.lit(r[0]), F.lit(r[7]))]) \
+        if any(r[7] is not None for r in rows) else None
+    if means is None:
+        dev = counts.select("column_name", F.lit(None).cast("double").alias("std")).limit(0)
+    else:
+        centred = F.col("value").cast("double") - F.element_at(means, F.col("column_name"))
+        dev = counts.groupBy("column_name").agg(
+            F.sqrt(F.try_divide(F.sum(F.col("cnt") * centred * centred), F.sum("cnt") - 1)).alias("std"))
+    return (simple.join(F.broadcast(med), "column_name", "left")
+            .join(F.broadcast(dev), "column_name", "left").drop("_mean"))
 
 
 def describe_numeric(df: DataFrame, columns, buckets: int = 64) -> DataFrame:
@@ -115,7 +149,7 @@ def iqr_outliers(df: DataFrame, columns, buckets: int = 64) -> DataFrame:
     ``pct`` is relative to all rows, nulls included.  Nothing is removed.
     """
     cols = list(columns)
-    counts = value_counts(to_long(df, cols, key="column_name"), key="column_name")
+    counts = _counts(df, cols)
     quart = quantile_columns(counts, {"q1": 0.25, "q3": 0.75}, key="column_name", buckets=buckets)
     fences = quart.select(
         "column_name", "q1", "q3",

@@ -65,23 +65,37 @@ def _targets(n: int, probs) -> list[tuple[float, int, int, Decimal]]:
     return out
 
 
+def counts_info(counts: DataFrame, key: str = "variable", value: str = "value",
+                buckets: int = 64) -> list:
+    """One small job over value counts: per key the number of values ``n``, their exact
+    ``total``, ``min``, ``max``, the ``mode`` (smallest of the most frequent), the number
+    of ``distinct`` values and approximate bucket ``bounds``.  Rows are collected: there is
+    one per key."""
+    cuts = [i / buckets for i in range(1, buckets)]
+    return counts.groupBy(key).agg(
+        F.sum("cnt").alias("n"),
+        F.sum(F.col(value) * F.col("cnt")).cast("decimal(38,3)").alias("total"),
+        F.min(value).alias("min"), F.max(value).alias("max"),
+        F.min_by(F.col(value), F.struct(-F.col("cnt"), F.col(value))).alias("mode"),
+        F.count(F.lit(1)).alias("distinct"),
+        F.percentile_approx(value, cuts, 10 * buckets).alias("bounds")).collect()
+
+
 def exact_quantiles(counts: DataFrame, probabilities, key: str = "variable",
                     value: str = "value", buckets: int = 64,
-                    single_pass_limit: int = 200_000) -> DataFrame:
+                    single_pass_limit: int = 200_000, info: list | None = None) -> DataFrame:
     """``(key, prob, quantile)`` for every key of ``counts`` and each probability.
 
-    ``counts`` is the output of :func:`value_counts`.  One small job first fetches, per
-    key, the number of values, the number of distinct values and approximate bucket
-    boundaries (at most ``buckets`` values per key).  Keys with at most
+    ``counts`` is the output of :func:`value_counts`; ``info`` is its
+    :func:`counts_info`, fetched here when not given (the number of values, of distinct
+    values and approximate bucket boundaries, at most ``buckets`` values per key).  Keys with at most
     ``single_pass_limit`` distinct values are ranked in one window partition each; larger
     keys are cut into value ranges whose first ranks come from a table of keys x buckets
     rows, so no task holds more than a bucket.  ``quantile`` is exact (decimal).
     """
     probs = [float(p) for p in probabilities]
-    cuts = [i / buckets for i in range(1, buckets)]
-    info = counts.groupBy(key).agg(
-        F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("distinct"),
-        F.percentile_approx(value, cuts, 10 * buckets).alias("bounds")).collect()
+    if info is None:
+        info = counts_info(counts, key, value, buckets)
     value_type = counts.schema[value].dataType.simpleString()
     array_type = f"array<{value_type}>"
     out_schema = f"{key} {counts.schema[key].dataType.simpleString()}, prob double, quantile decimal(38,9)"
@@ -132,9 +146,9 @@ def exact_quantiles(counts: DataFrame, probabilities, key: str = "variable",
 
 
 def quantile_columns(counts: DataFrame, named_probs: dict[str, float], key: str = "variable",
-                     value: str = "value", buckets: int = 64) -> DataFrame:
+                     value: str = "value", buckets: int = 64, info: list | None = None) -> DataFrame:
     """One row per key with one column per named probability."""
-    q = exact_quantiles(counts, list(named_probs.values()), key, value, buckets)
+    q = exact_quantiles(counts, list(named_probs.values()), key, value, buckets, info=info)
     aggs = [F.max(F.when(F.col("prob") == F.lit(p), F.col("quantile"))).alias(name)
             for name, p in named_probs.items()]
     return q.groupBy(key).agg(*aggs)
