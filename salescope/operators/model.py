@@ -10,7 +10,8 @@ can carry a large share of them, so:
   grouping key (:func:`customer_rollup`) and only then join the customer dimension, whose
   key is unique, so the hot customer collapses to a handful of rows before any shuffle;
 * only questions that must return one row per purchase build the full view
-  (:func:`sales_view`), a shuffle join on ``customer_id`` that AQE splits when skewed.
+  (:func:`sales_view`); its customer join sends the purchases of hot customers through a
+  broadcast of their few customer rows and shuffles only the rest.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions import labels as L
-from salescope.operators.joins import bounded_broadcast
+from salescope.operators.joins import bounded_broadcast, skew_safe_join
 from salescope.sources.tables import Star
 
 #: Column of a pre-aggregated purchase table holding how many purchases each row stands for.
@@ -79,10 +80,10 @@ def sales_cube(star: Star) -> DataFrame:
 
 def sales_view(star: Star) -> DataFrame:
     """One wide row per sales-set purchase with labels and calendar columns."""
-    rows = (star.purchases
-            .join(bounded_broadcast(star.payments), "payment_id")
-            .join(bounded_broadcast(star.channels), "channel_id")
-            .join(star.shopper, "customer_id"))
+    rows = skew_safe_join(star.purchases
+                          .join(bounded_broadcast(star.payments), "payment_id")
+                          .join(bounded_broadcast(star.channels), "channel_id"),
+                          star.shopper, "customer_id")
     return with_labels(with_calendar(rows)).select(*SALES_VIEW_COLUMNS)
 
 
