@@ -82,7 +82,9 @@ def _write_all(spark: SparkSession, questions: dict[str, Callable[[], DataFrame]
 
     def one(item):
         name, build = item
-        path = snapshot.write_table(build().coalesce(1), snap, name)
+        # No coalesce: the scatter points hold one row per customer; AQE already merges
+        # the small partitions of the aggregated answers.
+        path = snapshot.write_table(build(), snap, name)
         return name, spark.read.parquet(path).count(), path
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -91,7 +93,7 @@ def _write_all(spark: SparkSession, questions: dict[str, Callable[[], DataFrame]
 
 
 def run_questions(spark: SparkSession, star: Star, root: str, charts: bool = False,
-                  parallelism: int = 4) -> tuple[str, DataFrame]:
+                  parallelism: int = 8) -> tuple[str, DataFrame]:
     """Answer the fixed questions (or build the chart datasets) into a new published
     snapshot under ``root``; return the snapshot folder and its index."""
     snap = snapshot.new_snapshot(root)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,7 +157,17 @@ def run_load_with_rejects(spark: SparkSession, staged_with_position: DataFrame,
     the distinct customer tuples (reduced map-side) and removed with a broadcast anti
     join when their number allows, so the staging rows are not shuffled for it.
     """
-    checked = broken_rules(staged_with_position, payments, channels)
+    # Read by four writes below; kept for the duration of the job (lost blocks are
+    # recomputed from the staging files).
+    checked = broken_rules(staged_with_position, payments, channels).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _write_with_rejects(spark, checked, payments, channels, root)
+    finally:
+        checked.unpersist()
+
+
+def _write_with_rejects(spark: SparkSession, checked: DataFrame, payments: DataFrame, channels: DataFrame,
+                        root: str) -> str:
     passing = checked.where(F.size("broken") == 0)
     conflicts = (passing.select(*CUSTOMER_COLUMNS).distinct()
                  .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
