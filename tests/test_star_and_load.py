@@ -192,3 +192,15 @@ def test_csv_round_trip_and_strict_header(spark, data_root, tmp_path):
         .write.option("header", True).csv(bad)
     with pytest.raises(Exception):
         read_staged_csv(spark, bad, STAGED_SCHEMA).collect()
+
+
+def test_csv_export_replaces_earlier_output(spark, data_root, tmp_path):
+    from salescope.sources.csv_io import current_csv, write_clean_csv_of
+
+    root = str(tmp_path / "clean_csv")
+    staged = spark.read.parquet(os.path.join(data_root, "odd", "staged_sale.parquet"))
+    first = write_clean_csv_of(staged.limit(10), root)
+    second = write_clean_csv_of(staged, root)
+    assert current_csv(spark, root) == second != first
+    assert read_staged_csv(spark, current_csv(spark, root)).count() == staged.count()
+    assert os.path.exists(first)
