@@ -3,7 +3,8 @@
 Lines arrive in ``line_id`` order and a file's header line always arrives before its
 data lines, possibly in an earlier micro-batch.  Each micro-batch:
 
-1. writes the header lines it carries to the ``headers`` table (one small row per file);
+1. adds the header lines it carries to the ``headers`` table (one small row per file)
+   and publishes the whole table, so every batch reads just one small folder;
 2. binds its data lines by name to the headers of every file seen so far -- broadcast
    after a size check, so the lines are not shuffled -- and types them with the same
    rules as the batch preparation job;
@@ -45,21 +46,26 @@ HEADER_SCHEMA = T.StructType([
 
 
 def _known_headers(spark: SparkSession, out_root: str) -> DataFrame:
-    paths = snapshot.published_batches(spark, f"{out_root}/headers")
-    if not paths:
+    """The header table of every file seen so far (the latest published version)."""
+    current = snapshot.current_snapshot(spark, f"{out_root}/headers")
+    if current is None:
         return spark.createDataFrame([], HEADER_SCHEMA)
-    return spark.read.schema(HEADER_SCHEMA).parquet(*paths)
+    return spark.read.schema(HEADER_SCHEMA).parquet(current)
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_root: str) -> None:
     """Type one micro-batch of extract lines and publish its staging and quarantine rows."""
     batch = batch.persist()
     try:
+        # One row per file: the known headers plus this batch's, published as a whole so
+        # that the next batch reads a single small table.  A replayed batch rebuilds the
+        # same table, since a file's header line never changes.
         headers_root = f"{out_root}/headers"
+        known = _known_headers(spark, out_root).unionByName(header_lines(batch)).dropDuplicates(["file_name"])
         head_snap = snapshot.batch_snapshot(headers_root, batch_id)
-        snapshot.write_table(header_lines(batch), head_snap, "headers")
+        snapshot.write_table(known, head_snap, "headers")
         snapshot.publish(spark, headers_root, f"{head_snap}/headers", batch_id)
-        headers = _known_headers(spark, out_root)
+        headers = spark.read.schema(HEADER_SCHEMA).parquet(f"{head_snap}/headers")
         typed = typed_lines(batch, headers).persist()
         try:
             for name, rows in (
