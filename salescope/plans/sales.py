@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salescope.functions import labels as L
 from salescope.functions.numeric import exact_mean, pct, rounded_ratio, round_half_up
 from salescope.operators.joins import bounded_broadcast
-from salescope.operators.model import customer_rollup, catalogued_purchases
+from salescope.operators.model import catalogued_purchases, customer_rollup, sales_cube
 from salescope.operators.stats import chi_square, dense_counts, linear_trend, pearson
 from salescope.sources.tables import Star
 
@@ -362,45 +362,73 @@ def _code_text(c: str):
 
 
 def customer_segment_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Age band, gender and promotion segmentations in one long table."""
-    star = _star(spark, folder)
-    cols = ["segmentation", "segment", "label", "customers", "mean_spend", "mean_purchases"]
-    age = age_segments_of(star).select(
-        F.lit("age").alias("segmentation"), F.col("age_band").alias("segment"),
-        F.col("age_band").alias("label"), "customers", "mean_spend", "mean_purchases")
-    gender = gender_segments_of(star).select(
-        F.lit("gender").alias("segmentation"), _code_text("gender").alias("segment"),
-        F.col("gender_name").alias("label"), "customers", "mean_spend", "mean_purchases")
-    promo = promotion_segments_of(star).select(
-        F.lit("promotion").alias("segmentation"),
-        F.concat_ws("/", _code_text("newsletter"), _code_text("voucher")).alias("segment"),
-        F.concat_ws("/", "newsletter_name", "voucher_name").alias("label"),
-        "customers", "mean_spend", "mean_purchases")
-    return age.select(cols).unionByName(gender.select(cols)).unionByName(promo.select(cols))
+    """Age band, gender and promotion segmentations in one long table.
+
+    One scan of the customer table: the three segmentations are grouping sets of a
+    single aggregation.
+    """
+    return customer_segment_report_of(_star(spark, folder))
+
+
+def customer_segment_report_of(star: Star) -> DataFrame:
+    band, order = L.age_band("age").alias("age_band"), L.age_band_order("age").alias("band_order")
+    shaped = star.shopper.select(band, order, "gender", "newsletter", "voucher", "total_spend", "purchase_count")
+    sets = [[F.col("age_band"), F.col("band_order")], [F.col("gender")], [F.col("newsletter"), F.col("voucher")]]
+    per = shaped.groupingSets(sets, "age_band", "band_order", "gender", "newsletter", "voucher").agg(
+        *_segment_measures(), F.grouping("age_band").alias("_g_age"), F.grouping("gender").alias("_g_gender"))
+    segmentation = (F.when(F.col("_g_age") == 0, F.lit("age"))
+                    .when(F.col("_g_gender") == 0, F.lit("gender")).otherwise(F.lit("promotion")))
+    segment = (F.when(F.col("_g_age") == 0, F.col("age_band"))
+               .when(F.col("_g_gender") == 0, _code_text("gender"))
+               .otherwise(F.concat_ws("/", _code_text("newsletter"), _code_text("voucher"))))
+    label = (F.when(F.col("_g_age") == 0, F.col("age_band"))
+             .when(F.col("_g_gender") == 0, L.gender_name("gender"))
+             .otherwise(F.concat_ws("/", L.flag_name("newsletter"), L.flag_name("voucher"))))
+    return per.select(
+        segmentation.alias("segmentation"), segment.alias("segment"), label.alias("label"),
+        F.col("customers").cast("long").alias("customers"),
+        exact_mean("spend_total", "spend_n", scale=2).alias("mean_spend"),
+        exact_mean("pc_total", "pc_n").alias("mean_purchases"),
+    )
+
+
+def _flag_distributions(star: Star) -> DataFrame:
+    """Newsletter and voucher distributions from one scan of the customer table."""
+    per = star.shopper.groupingSets([[F.col("newsletter")], [F.col("voucher")]], "newsletter", "voucher").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping("newsletter").alias("_g_nl"))
+    flag = F.when(F.col("_g_nl") == 0, F.lit("newsletter")).otherwise(F.lit("voucher"))
+    code = F.when(F.col("_g_nl") == 0, F.col("newsletter")).otherwise(F.col("voucher"))
+    shaped = per.select(flag.alias("distribution"), code.alias("code"), "n")
+    return shaped.select(
+        "distribution", F.coalesce(F.col("code").cast("string"), F.lit("null")).alias("category"),
+        L.flag_name("code").alias("label"), F.col("n").cast("long").alias("n"),
+        F.lit(None).cast("double").alias("amount"),
+        pct(F.col("n"), F.sum("n").over(Window.partitionBy("distribution"))).alias("pct"))
 
 
 def all_distributions(spark: SparkSession, folder: str) -> DataFrame:
-    """Month, payment, channel, newsletter and voucher distributions in one long table."""
+    """Month, payment, channel, newsletter and voucher distributions in one long table.
+
+    The three sales distributions are derived from one sales cube, which the plan
+    computes once and reuses, and the two customer distributions from one grouping-sets
+    scan of the customer table.
+    """
     star = _star(spark, folder)
+    cube = Star(shopper=star.shopper, purchases=sales_cube(star), payments=star.payments, channels=star.channels)
     cols = ["distribution", "category", "label", "n", "amount", "pct"]
-    month = monthly_sales_of(star).select(
+    month = monthly_sales_of(cube).select(
         F.lit("month").alias("distribution"), F.col("month").cast("string").alias("category"),
         F.col("month_name").alias("label"), F.col("purchases").alias("n"), "amount",
         F.lit(None).cast("double").alias("pct"))
-    pay = payment_distribution_of(star).select(
+    pay = payment_distribution_of(cube).select(
         F.lit("payment").alias("distribution"), F.col("payment_name").alias("category"),
         F.col("payment_name").alias("label"), F.col("purchases").alias("n"), "amount", "pct")
-    chan = channel_distribution_of(star).select(
+    chan = channel_distribution_of(cube).select(
         F.lit("channel").alias("distribution"), F.col("channel_name").alias("category"),
         F.col("channel_name").alias("label"), F.col("purchases").alias("n"), "amount", "pct")
-    parts = [month, pay, chan]
-    for flag in ("newsletter", "voucher"):
-        parts.append(flag_distribution_of(star, flag).select(
-            F.lit(flag).alias("distribution"), _code_text(flag).alias("category"), "label",
-            F.col("customers").alias("n"), F.lit(None).cast("double").alias("amount"), "pct"))
-    out = parts[0].select(cols)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(cols))
+    out = month.select(cols)
+    for part in (pay, chan, _flag_distributions(star)):
+        out = out.unionByName(part.select(cols))
     return out
 
 
