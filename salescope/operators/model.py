@@ -65,15 +65,17 @@ def customer_rollup(star: Star, keys: dict[str, Column], customer_columns=(),
 
 
 def sales_cube(star: Star) -> DataFrame:
-    """Sales-set purchases reduced to one row per customer, date, payment and channel.
+    """Sales-set purchases reduced to one row per customer, month, payment and channel.
 
-    ``_rows`` counts the purchases behind each row and ``amount`` is their exact sum.  A
-    :class:`Star` whose purchases are this cube answers every aggregate question like the
+    ``purchase_date`` is the first day of the month, ``_rows`` counts the purchases
+    behind each row and ``amount`` is their exact sum.  A :class:`Star` whose purchases
+    are this cube answers every monthly, payment, channel and customer aggregate like the
     full table does, while reading a fraction of the rows: build it once, write it, and
     run many questions over it.
     """
+    month_start = F.trunc("purchase_date", "month").alias("purchase_date")
     reduced = (catalogued_purchases(star)
-               .groupBy("customer_id", "purchase_date", "payment_id", "channel_id")
+               .groupBy("customer_id", month_start, "payment_id", "channel_id")
                .agg(F.count(F.lit(1)).alias(ROWS_COL), F.sum("amount").alias("amount")))
     return reduced.join(star.shopper.select("customer_id"), "customer_id")
 

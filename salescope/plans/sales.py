@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions import labels as L
 from salescope.functions.numeric import exact_mean, pct, rounded_ratio, round_half_up
-from salescope.operators.joins import bounded_broadcast
+from salescope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast, fits
 from salescope.operators.model import catalogued_purchases, customer_rollup, sales_cube
 from salescope.operators.stats import chi_square, dense_counts, linear_trend, pearson
 from salescope.sources.tables import Star
@@ -487,12 +487,19 @@ def customer_purchase_reconciliation(spark: SparkSession, folder: str) -> DataFr
 # --------------------------------------------------------------- associations
 
 
+def _names(catalogue: DataFrame, column: str) -> list[str]:
+    """The labels of a code catalogue (a small table, size-checked before collecting)."""
+    if not fits(catalogue, MAX_BROADCAST_ROWS):
+        return None
+    return sorted({r[0] for r in catalogue.select(column).collect()})
+
+
 def contingency_table_of(star: Star) -> DataFrame:
     r = customer_rollup(star, {"payment_id": F.col("payment_id")}, ("gender",), amount=False)
     counts = (r.join(bounded_broadcast(star.payments.select("payment_id", "payment_name")), "payment_id")
               .groupBy(L.gender_name("gender").alias("gender_name"), "payment_name")
               .agg(F.sum("purchases").alias("n")))
-    return dense_counts(counts, "gender_name", "payment_name")
+    return dense_counts(counts, "gender_name", "payment_name", levels=_names(star.payments, "payment_name"))
 
 
 def contingency_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -509,7 +516,8 @@ def chi_square_channel_payment(spark: SparkSession, folder: str) -> DataFrame:
     counts = (per.join(bounded_broadcast(star.payments.select("payment_id", "payment_name")), "payment_id")
               .join(bounded_broadcast(star.channels.select("channel_id", "channel_name")), "channel_id")
               .groupBy("channel_name", "payment_name").agg(F.sum("n").alias("n")))
-    return chi_square(dense_counts(counts, "channel_name", "payment_name"), "channel_name", "payment_name")
+    cells = dense_counts(counts, "channel_name", "payment_name", levels=_names(star.payments, "payment_name"))
+    return chi_square(cells, "channel_name", "payment_name")
 
 
 def gender_payment_association_of(star: Star) -> DataFrame:
