@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salescope.functions import labels as L
 from salescope.functions.numeric import exact_mean, pct, rounded_ratio, round_half_up
 from salescope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast, fits
-from salescope.operators.model import catalogued_purchases, customer_rollup, sales_cube
+from salescope.operators.model import catalogued_purchases, customer_rollup
 from salescope.operators.stats import chi_square, dense_counts, linear_trend, pearson
 from salescope.sources.tables import Star
 
@@ -409,21 +409,20 @@ def _flag_distributions(star: Star) -> DataFrame:
 def all_distributions(spark: SparkSession, folder: str) -> DataFrame:
     """Month, payment, channel, newsletter and voucher distributions in one long table.
 
-    The three sales distributions are derived from one sales cube, which the plan
-    computes once and reuses, and the two customer distributions from one grouping-sets
-    scan of the customer table.
+    Each sales distribution reduces purchases map-side by its own key before the customer
+    join; the two customer distributions come from one grouping-sets scan of the customer
+    table.  (``analysis_run`` shares one written sales cube across many questions.)
     """
     star = _star(spark, folder)
-    cube = Star(shopper=star.shopper, purchases=sales_cube(star), payments=star.payments, channels=star.channels)
     cols = ["distribution", "category", "label", "n", "amount", "pct"]
-    month = monthly_sales_of(cube).select(
+    month = monthly_sales_of(star).select(
         F.lit("month").alias("distribution"), F.col("month").cast("string").alias("category"),
         F.col("month_name").alias("label"), F.col("purchases").alias("n"), "amount",
         F.lit(None).cast("double").alias("pct"))
-    pay = payment_distribution_of(cube).select(
+    pay = payment_distribution_of(star).select(
         F.lit("payment").alias("distribution"), F.col("payment_name").alias("category"),
         F.col("payment_name").alias("label"), F.col("purchases").alias("n"), "amount", "pct")
-    chan = channel_distribution_of(cube).select(
+    chan = channel_distribution_of(star).select(
         F.lit("channel").alias("distribution"), F.col("channel_name").alias("category"),
         F.col("channel_name").alias("label"), F.col("purchases").alias("n"), "amount", "pct")
     out = month.select(cols)
