@@ -15,14 +15,17 @@ from pyspark.sql import SparkSession
 
 #: Settings the jobs are tuned for.  AQE re-plans joins and coalesces shuffle partitions
 #: at run time and splits skewed join partitions (one customer can carry a large share of
-#: all purchases).
+#: all purchases).  On a large cluster also size ``spark.sql.shuffle.partitions`` for the
+#: largest shuffle (about its input bytes / 256 MB, e.g. several thousand for tens of
+#: terabytes); AQE then merges the small partitions of the many aggregated shuffles back
+#: to the advisory size below.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
 
