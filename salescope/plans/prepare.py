@@ -202,29 +202,39 @@ def prepare_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_quarantine(spark: SparkSession, raw: DataFrame, out_root: str) -> str:
-    """Type every line; write valid rows to ``staged_sale`` and rejected lines with their
-    reasons and original text to ``quarantine``; publish both together."""
+    """Type every line and write it once, split by ``valid``: ``lines/valid=true`` is the
+    clean staging table and ``lines/valid=false`` the quarantine, whose rows keep their
+    reasons and original text.  One pass over the input; published when complete."""
     typed = typed_lines(raw)
+    text = F.when(~F.col("valid"), F.col("line")).alias("text")
+    rows = typed.select("line_id", *KEY_COLUMNS, *STAGED_COLUMNS, "reasons", text, "valid")
     snap = snapshot.new_snapshot(out_root)
-    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        snapshot.write_table(typed.where("valid").select(*KEY_COLUMNS, *STAGED_COLUMNS), snap, "staged_sale")
-        snapshot.write_table(typed.where(~F.col("valid"))
-                             .select("line_id", *KEY_COLUMNS, F.col("line").alias("text"), *STAGED_COLUMNS, "reasons"),
-                             snap, "quarantine")
-    finally:
-        typed.unpersist()
+    snapshot.write_table(rows, snap, "lines", partition_by=("valid",))
     snapshot.publish(spark, out_root, snap)
     return snap
 
 
+QUARANTINE_SCHEMA = ("line_id bigint, file_name string, line_no int, "
+                     + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STAGED_SCHEMA.fields)
+                     + ", reasons array<string>, text string, valid boolean")
+
+
+def clean_rows(spark: SparkSession, snap: str) -> DataFrame:
+    """The valid lines of a quarantine snapshot: the clean staging table."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{snap}/lines").where("valid").select(
+        *KEY_COLUMNS, *STAGED_COLUMNS)
+
+
+def quarantined_rows(spark: SparkSession, snap: str) -> DataFrame:
+    """The rejected lines of a quarantine snapshot with their reasons and original text."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{snap}/lines").where(~F.col("valid")).select(
+        "line_id", *KEY_COLUMNS, "text", *STAGED_COLUMNS, "reasons")
+
+
 def quarantine_result(spark: SparkSession, snap: str) -> DataFrame:
     """Valid and rejected lines of a quarantine snapshot as one table."""
-    valid = spark.read.parquet(f"{snap}/staged_sale").select(
-        *KEY_COLUMNS, *STAGED_COLUMNS, F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons"))
-    rejected = spark.read.parquet(f"{snap}/quarantine").select(
-        *KEY_COLUMNS, *STAGED_COLUMNS, F.lit(False).alias("valid"), "reasons")
-    return valid.unionByName(rejected)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{snap}/lines").select(
+        *KEY_COLUMNS, *STAGED_COLUMNS, "valid", "reasons")
 
 
 def quarantine_extract(spark: SparkSession, folder: str) -> DataFrame:

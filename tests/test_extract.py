@@ -106,3 +106,14 @@ def test_prepare_writes_clean_table_and_profiles(spark, tmp_path):
         assert spark.read.parquet(f"{snap}/profile_{name}").count() > 0
     dup = spark.read.parquet(f"{snap}/profile_duplicate_summary").collect()[0]
     assert (dup["duplicate_rows"], dup["duplicate_keys"], dup["distinct_keys"]) == (1, 1, 2)
+
+
+def test_quarantine_snapshot_views(spark, data_root, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_root, "odd", "raw_extract.parquet"))
+    snap = prepare.run_quarantine(spark, raw, str(tmp_path / "q"))
+    clean = prepare.clean_rows(spark, snap)
+    rejected = prepare.quarantined_rows(spark, snap).collect()
+    total = prepare.quarantine_result(spark, snap).count()
+    assert clean.count() + len(rejected) == total
+    assert all(r["text"] is not None and r["reasons"] for r in rejected)
+    assert clean.columns == ["file_name", "line_no", *STAGED_COLUMNS]
