@@ -406,29 +406,44 @@ def _flag_distributions(star: Star) -> DataFrame:
         pct(F.col("n"), F.sum("n").over(Window.partitionBy("distribution"))).alias("pct"))
 
 
+def _sales_distributions(star: Star) -> DataFrame:
+    """Month, payment and channel distributions from one scan of the purchases: they are
+    rolled up once by customer, month, payment method and channel, and the three
+    distributions are grouping sets of one aggregation over that reduced table."""
+    r = customer_rollup(star, {"month": L.month_number("purchase_date"), "payment_id": F.col("payment_id"),
+                               "channel_id": F.col("channel_id")})
+    per = r.groupingSets([[F.col("month")], [F.col("payment_id")], [F.col("channel_id")]],
+                         "month", "payment_id", "channel_id").agg(
+        F.sum("purchases").alias("purchases"), F.sum("amount").alias("total"),
+        F.grouping("month").alias("_g_month"), F.grouping("payment_id").alias("_g_payment"))
+    names = (per
+             .join(bounded_broadcast(star.payments.select("payment_id", "payment_name")), "payment_id", "left")
+             .join(bounded_broadcast(star.channels.select("channel_id", "channel_name")), "channel_id", "left"))
+    distribution = (F.when(F.col("_g_month") == 0, F.lit("month"))
+                    .when(F.col("_g_payment") == 0, F.lit("payment")).otherwise(F.lit("channel")))
+    category = (F.when(F.col("_g_month") == 0, F.col("month").cast("string"))
+                .when(F.col("_g_payment") == 0, F.col("payment_name")).otherwise(F.col("channel_name")))
+    label = (F.when(F.col("_g_month") == 0, L.month_name("month"))
+             .when(F.col("_g_payment") == 0, F.col("payment_name")).otherwise(F.col("channel_name")))
+    # month, payment and channel rows are few (12 months and the catalogues)
+    grouped = (names.where(category.isNotNull())
+               .groupBy(distribution.alias("distribution"), category.alias("category"), label.alias("label"))
+               .agg(F.sum("purchases").alias("n"), F.sum("total").alias("total")))
+    share = pct(F.col("n"), F.sum("n").over(Window.partitionBy("distribution")))
+    return grouped.select(
+        "distribution", "category", "label", F.col("n").cast("long").alias("n"),
+        round_half_up("total", 2).alias("amount"),
+        F.when(F.col("distribution") == "month", F.lit(None).cast("double")).otherwise(share).alias("pct"))
+
+
 def all_distributions(spark: SparkSession, folder: str) -> DataFrame:
     """Month, payment, channel, newsletter and voucher distributions in one long table.
 
-    Each sales distribution reduces purchases map-side by its own key before the customer
-    join; the two customer distributions come from one grouping-sets scan of the customer
-    table.  (``analysis_run`` shares one written sales cube across many questions.)
+    One scan of the purchases (three grouping sets over one reduced rollup) and one of
+    the customers (two grouping sets).
     """
     star = _star(spark, folder)
-    cols = ["distribution", "category", "label", "n", "amount", "pct"]
-    month = monthly_sales_of(star).select(
-        F.lit("month").alias("distribution"), F.col("month").cast("string").alias("category"),
-        F.col("month_name").alias("label"), F.col("purchases").alias("n"), "amount",
-        F.lit(None).cast("double").alias("pct"))
-    pay = payment_distribution_of(star).select(
-        F.lit("payment").alias("distribution"), F.col("payment_name").alias("category"),
-        F.col("payment_name").alias("label"), F.col("purchases").alias("n"), "amount", "pct")
-    chan = channel_distribution_of(star).select(
-        F.lit("channel").alias("distribution"), F.col("channel_name").alias("category"),
-        F.col("channel_name").alias("label"), F.col("purchases").alias("n"), "amount", "pct")
-    out = month.select(cols)
-    for part in (pay, chan, _flag_distributions(star)):
-        out = out.unionByName(part.select(cols))
-    return out
+    return _sales_distributions(star).unionByName(_flag_distributions(star))
 
 
 # ------------------------------------------------------------- customer points
