@@ -12,7 +12,7 @@ which AQE splits the partition of a file that holds a large share of all lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.extract_text import clean_field, strip_one_cr
@@ -69,3 +69,35 @@ def bind_fields(lines: DataFrame) -> DataFrame:
         text_column(col): F.when(F.col("bound"), clean_field(F.get(F.col("fields"), F.col("perm")[i])))
         for i, (_, col) in enumerate(EXTRACT_HEADER)
     })
+
+
+def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered extract text files as lines: ``line_id, file_name, line_no, text``.
+
+    Files are read as text split on ``\\n`` only, so a carriage return stays at the end of
+    its line (and is dropped later, as for stored lines).  A large file is read in many
+    blocks by many tasks; each line's number is its place within its block plus the
+    number of lines in the file's earlier blocks, taken from a small table with one row
+    per block.  ``file_name`` is the file's base name; ``line_id`` numbers all lines in
+    file-path order.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("value").alias("text"),
+                     F.col("_metadata.file_path").alias("_path"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_mid")))
+    blocks = lines.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_lines"),
+                                                  F.min("_mid").alias("_first_mid"))
+    # One row per file block: a small table, numbered in one partition on purpose.
+    ordered = Window.orderBy("_path", "_block")
+    offsets = blocks.select(
+        "_path", "_block", "_first_mid",
+        (F.sum("_lines").over(Window.partitionBy("_path").orderBy("_block")) - F.col("_lines")).alias("_before"),
+        (F.sum("_lines").over(ordered) - F.col("_lines")).alias("_global_before"))
+    numbered = lines.join(F.broadcast(offsets), ["_path", "_block"])
+    within = F.col("_mid") - F.col("_first_mid")
+    return numbered.select(
+        (F.col("_global_before") + within + 1).alias("line_id"),
+        F.element_at(F.split("_path", "/"), -1).alias("file_name"),
+        (F.col("_before") + within + 1).cast("int").alias("line_no"),
+        "text")
