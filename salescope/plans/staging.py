@@ -277,24 +277,28 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def control_totals_of(staged: DataFrame, shopper: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Row counts and exact money sums of staging (expected) against the loaded tables
+    (actual).  One aggregate per table, reshaped to one row per metric."""
     money = "decimal(38,3)"
-    st = staged.agg(F.count(F.lit(1)).alias("rows"), F.sum("total_spend").alias("spend"),
-                    F.sum("amount").alias("amount"))
-    cu = shopper.agg(F.count(F.lit(1)).alias("rows"), F.sum("total_spend").alias("spend"))
-    pu = purchases.agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount"))
-    st_rows, st_spend, st_amount = (st.select(c).scalar() for c in ("rows", "spend", "amount"))
-    cu_rows, cu_spend = (cu.select(c).scalar() for c in ("rows", "spend"))
-    pu_rows, pu_amount = (pu.select(c).scalar() for c in ("rows", "amount"))
-    metrics = [("customer_rows", st_rows, cu_rows), ("purchase_rows", st_rows, pu_rows),
-               ("total_spend", st_spend, cu_spend), ("amount", st_amount, pu_amount)]
-    spark = staged.sparkSession
-    base = spark.range(1)
-    rows = [base.select(F.lit(m).alias("metric"), e.cast(money).alias("expected"), a.cast(money).alias("actual"))
-            for m, e, a in metrics]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.withColumn("ok", F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)))
+
+    def side(df: DataFrame, role: str, metrics: dict) -> DataFrame:
+        other = "actual" if role == "expected" else "expected"
+        one = df.agg(*[agg.cast(money).alias(name) for name, agg in metrics.items()])
+        return one.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("metric"), F.col(name).alias(role), F.lit(None).cast(money).alias(other))
+            for name in metrics])))
+
+    rows = F.count(F.lit(1))
+    parts = (side(staged, "expected", {"customer_rows": rows, "purchase_rows": rows,
+                                       "total_spend": F.sum("total_spend"), "amount": F.sum("amount")})
+             .unionByName(side(shopper, "actual", {"customer_rows": rows, "total_spend": F.sum("total_spend")}))
+             .unionByName(side(purchases, "actual", {"purchase_rows": rows, "amount": F.sum("amount")})))
+    order = F.create_map(*[F.lit(x) for i, m in enumerate(("customer_rows", "purchase_rows", "total_spend", "amount"))
+                           for x in (m, i)])
+    merged = parts.groupBy("metric").agg(F.max("expected").alias("expected"), F.max("actual").alias("actual"))
+    return merged.orderBy(F.element_at(order, F.col("metric"))).select(
+        "metric", "expected", "actual",
+        F.coalesce(F.col("expected") == F.col("actual"), F.lit(False)).alias("ok"))
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
