@@ -68,3 +68,39 @@ def skew_safe_join(big: DataFrame, dim: DataFrame, key: str, min_share: float =
     cold_rows = flagged.where(F.col("_hot").isNull()).drop("_hot")
     hot_dim = dim.join(hot.drop("_hot"), key, "left_semi")
     return hot_rows.join(F.broadcast(hot_dim), key).unionByName(cold_rows.join(dim, key))
+
+
+#: Largest code list turned into a literal ``IN`` filter.
+MAX_LITERAL_CODES = 10_000
+
+_codes: dict[tuple[str, int, str], list | None] = {}
+
+
+def known_codes(catalogue: DataFrame, column: str, max_codes: int = MAX_LITERAL_CODES) -> list | None:
+    """The distinct non-null values of ``column`` in a small catalogue, or None when it
+    holds more than ``max_codes`` (fetched once per plan)."""
+    try:
+        key = (catalogue.sparkSession.sparkContext.applicationId, catalogue.semanticHash(), column)
+    except Exception:
+        key = None
+    if key is not None and key in _codes:
+        return _codes[key]
+    values = [r[0] for r in catalogue.select(column).where(F.col(column).isNotNull()).distinct()
+              .limit(max_codes + 1).collect()]
+    found = sorted(values) if len(values) <= max_codes else None
+    if key is not None:
+        _codes[key] = found
+    return found
+
+
+def keep_known(df: DataFrame, catalogue: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` exists in ``catalogue``.
+
+    A small catalogue becomes a literal ``IN`` filter, which Spark pushes into the scan
+    of ``df``; a large one is a semi join against its broadcast (size-checked) or
+    shuffled keys.
+    """
+    codes = known_codes(catalogue, column)
+    if codes is not None:
+        return df.where(F.col(column).isin(codes))
+    return df.join(bounded_broadcast(catalogue.select(column)), column, "left_semi")

@@ -4,8 +4,9 @@ The sales set is every purchase whose customer, payment method and channel exist
 Purchases are by far the largest table and one customer (the shared walk-in account)
 can carry a large share of them, so:
 
-* payment and channel existence is checked with broadcast semi joins against the
-  catalogues (after a size check), which never shuffles purchases;
+* payment and channel existence is checked against the small catalogues as filters
+  pushed into the purchase scan (a broadcast semi join for an unusually large
+  catalogue), which never shuffles purchases;
 * questions that aggregate first reduce purchases map-side to one row per customer and
   grouping key (:func:`customer_rollup`) and only then join the customer dimension, whose
   key is unique, so the hot customer collapses to a handful of rows before any shuffle;
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions import labels as L
-from salescope.operators.joins import bounded_broadcast, skew_safe_join
+from salescope.operators.joins import bounded_broadcast, keep_known, skew_safe_join
 from salescope.sources.tables import Star
 
 #: Column of a pre-aggregated purchase table holding how many purchases each row stands for.
@@ -35,12 +36,11 @@ SALES_VIEW_COLUMNS = (
 
 
 def catalogued_purchases(star: Star) -> DataFrame:
-    """Purchases whose payment method and channel exist in the catalogues."""
-    payment_ids = bounded_broadcast(star.payments.select("payment_id"))
-    channel_ids = bounded_broadcast(star.channels.select("channel_id"))
-    return (star.purchases
-            .join(payment_ids, "payment_id", "left_semi")
-            .join(channel_ids, "channel_id", "left_semi"))
+    """Purchases whose payment method and channel exist in the catalogues.
+
+    The catalogues are small, so their codes become filters pushed into the purchase scan.
+    """
+    return keep_known(keep_known(star.purchases, star.payments, "payment_id"), star.channels, "channel_id")
 
 
 def customer_rollup(star: Star, keys: dict[str, Column], customer_columns=(),

@@ -33,9 +33,9 @@ def test_sales_aggregates_reduce_before_the_customer_join(spark, sf001, query):
     assert "BroadcastHashJoin" in plan
 
 
-def test_catalogue_checks_are_broadcast(spark, sf001):
-    plan = _plan(sales.monthly_sales(spark, sf001))
-    assert plan.count("BroadcastExchange") >= 2
+def test_catalogue_checks_reach_the_scan(spark, sf001):
+    scan = _purchase_scan(_plan(sales.monthly_sales(spark, sf001)))
+    assert "In(payment_id" in scan and "In(channel_id" in scan
 
 
 def test_sales_page_is_a_top_k(spark, sf001):
