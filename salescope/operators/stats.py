@@ -39,42 +39,62 @@ def dense_counts(counts: DataFrame, row: str, col: str, n: str = "n", levels=Non
 
 
 def chi_square(cells: DataFrame, row: str, col: str, n: str = "n") -> DataFrame:
-    """Chi-square test of independence with Cramér's V on a dense table of cells.
+    """Chi-square test of independence with Cramér's V from the observed cells.
+
+    ``cells`` holds ``(row, col, n)``; pairs never observed may be absent, their
+    contribution is derived from the margins, so no dense table is needed.  One row:
+    ``n, r, c, dof, chi2, p, cramers_v, significant``, with ``r`` and ``c`` the numbers of
+    row and column levels present.
+
+    * In general ``chi2 = sum over observed cells of (O - E)^2 / E`` plus the expected mass
+      of the unobserved cells, ``(N^2 - sum over observed cells of R * C) / N``, whose
+      numerator is computed exactly in integers.
+    * With one degree of freedom (a 2 x 2 table) every term is Yates-corrected,
+      ``max(|O - E| - 0.5, 0)^2 / E``.  All four cells share ``|O - E| = |ad - bc| / N``,
+      so the statistic is ``max(D - 0.5, 0)^2 * N * (1/R1 + 1/R2) * (1/C1 + 1/C2)``.
 
-    One row: ``n, r, c, dof, chi2, p, cramers_v, significant``.  With one degree of
-    freedom (a 2 x 2 table) each term is Yates-corrected, ``max(|O - E| - 0.5, 0)^2 / E``.
     ``chi2`` and ``cramers_v`` are rounded half away from zero to 4 decimals and ``p`` to
     6; ``significant`` compares the unrounded ``p`` with 0.05.  ``cramers_v`` is null when
     either dimension has a single level.
     """
-    # The cells table holds r x c rows; its windows and aggregates stay small.
+    # The cells table holds at most r x c rows; its windows and aggregates stay small.
     everything = Window.partitionBy()
+    seen = cells.where(F.col(n) > 0)
+    framed = (seen
+              .withColumn("_R", F.sum(n).over(Window.partitionBy(row)))
+              .withColumn("_C", F.sum(n).over(Window.partitionBy(col)))
+              .withColumn("_N", F.sum(n).over(everything))
+              .withColumn("_row1", F.min(row).over(everything))
+              .withColumn("_col1", F.min(col).over(everything)))
     o = F.col(n).cast("double")
-    framed = (cells
-              .withColumn("_row_total", F.sum(o).over(Window.partitionBy(row)))
-              .withColumn("_col_total", F.sum(o).over(Window.partitionBy(col)))
-              .withColumn("_n", F.sum(o).over(everything))
-              .withColumn("_r", F.size(F.collect_set(row).over(everything)))
-              .withColumn("_c", F.size(F.collect_set(col).over(everything))))
-    e = F.col("_row_total") * F.col("_col_total") / F.col("_n")
-    dof = (F.col("_r") - 1) * (F.col("_c") - 1)
-    yates = F.pow(F.greatest(F.abs(o - e) - 0.5, F.lit(0.0)), 2) / e
-    plain = F.pow(o - e, 2) / e
-    term = F.when(e <= 0, F.lit(0.0)).when(dof == 1, yates).otherwise(plain)
+    e = F.col("_R").cast("double") * F.col("_C").cast("double") / F.col("_N").cast("double")
+    first = (F.col(row) == F.col("_row1")) & (F.col(col) == F.col("_col1"))
     summary = framed.agg(
-        F.sum(o).cast("long").alias("n"),
-        F.max("_r").cast("int").alias("r"),
-        F.max("_c").cast("int").alias("c"),
-        F.max(dof).cast("int").alias("dof"),
-        F.sum(term).alias("chi2_raw"),
-    ).withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
-    chi2 = F.col("chi2_raw")
-    p = chi2_upper_tail(chi2, F.col("dof"))
+        F.max("_N").alias("n"),
+        F.count_distinct(row).cast("int").alias("r"),
+        F.count_distinct(col).cast("int").alias("c"),
+        F.sum(F.pow(o - e, 2) / e).alias("_observed"),
+        F.sum(F.col("_R").cast("decimal(38,0)") * F.col("_C").cast("decimal(38,0)")).alias("_rc"),
+        F.sum(F.when(first, o).otherwise(0.0)).alias("_o11"),
+        F.max(F.when(F.col(row) == F.col("_row1"), F.col("_R"))).cast("double").alias("_r1"),
+        F.max(F.when(F.col(col) == F.col("_col1"), F.col("_C"))).cast("double").alias("_c1"),
+    ).withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
+    big_n = F.col("n").cast("double")
+    dof = ((F.col("r") - 1) * (F.col("c") - 1)).cast("int")
+    missing = (F.col("n").cast("decimal(38,0)") * F.col("n").cast("decimal(38,0)") - F.col("_rc")).cast("double") / big_n
+    plain = F.col("_observed") + missing
+    r2, c2 = big_n - F.col("_r1"), big_n - F.col("_c1")
+    d = F.abs(F.col("_o11") - F.col("_r1") * F.col("_c1") / big_n)
+    yates = (F.pow(F.greatest(d - 0.5, F.lit(0.0)), 2) * big_n
+             * (1 / F.col("_r1") + 1 / r2) * (1 / F.col("_c1") + 1 / c2))
+    chi2 = F.when(F.col("n") == 0, F.lit(None)).when(dof == 1, yates).otherwise(plain)
+    with_stat = summary.select("n", "r", "c", dof.alias("dof"), chi2.alias("_chi2"))
+    p = chi2_upper_tail(F.col("_chi2"), F.col("dof"))
     k = F.least(F.col("r"), F.col("c")) - 1
-    v = F.when(k <= 0, F.lit(None)).otherwise(F.sqrt(F.try_divide(chi2, F.col("n") * k)))
-    return summary.select(
+    v = F.when(k <= 0, F.lit(None)).otherwise(F.sqrt(F.try_divide(F.col("_chi2"), F.col("n") * k)))
+    return with_stat.select(
         "n", "r", "c", "dof",
-        F.round(chi2, 4).alias("chi2"),
+        F.round("_chi2", 4).alias("chi2"),
         F.round(p, 6).alias("p"),
         F.round(v, 4).alias("cramers_v"),
         (p < 0.05).alias("significant"),

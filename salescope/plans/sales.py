@@ -509,11 +509,8 @@ def _names(catalogue: DataFrame, column: str) -> list[str]:
 
 
 def contingency_table_of(star: Star) -> DataFrame:
-    r = customer_rollup(star, {"payment_id": F.col("payment_id")}, ("gender",), amount=False)
-    counts = (r.join(bounded_broadcast(star.payments.select("payment_id", "payment_name")), "payment_id")
-              .groupBy(L.gender_name("gender").alias("gender_name"), "payment_name")
-              .agg(F.sum("purchases").alias("n")))
-    return dense_counts(counts, "gender_name", "payment_name", levels=_names(star.payments, "payment_name"))
+    return dense_counts(_gender_payment_counts(star), "gender_name", "payment_name",
+                        levels=_names(star.payments, "payment_name"))
 
 
 def contingency_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,12 +527,19 @@ def chi_square_channel_payment(spark: SparkSession, folder: str) -> DataFrame:
     counts = (per.join(bounded_broadcast(star.payments.select("payment_id", "payment_name")), "payment_id")
               .join(bounded_broadcast(star.channels.select("channel_id", "channel_name")), "channel_id")
               .groupBy("channel_name", "payment_name").agg(F.sum("n").alias("n")))
-    cells = dense_counts(counts, "channel_name", "payment_name", levels=_names(star.payments, "payment_name"))
-    return chi_square(cells, "channel_name", "payment_name")
+    return chi_square(counts, "channel_name", "payment_name")
+
+
+def _gender_payment_counts(star: Star) -> DataFrame:
+    """Observed (gender label, payment method) cells over the sales rows."""
+    r = customer_rollup(star, {"payment_id": F.col("payment_id")}, ("gender",), amount=False)
+    return (r.join(bounded_broadcast(star.payments.select("payment_id", "payment_name")), "payment_id")
+            .groupBy(L.gender_name("gender").alias("gender_name"), "payment_name")
+            .agg(F.sum("purchases").alias("n")))
 
 
 def gender_payment_association_of(star: Star) -> DataFrame:
-    test = chi_square(contingency_table_of(star), "gender_name", "payment_name")
+    test = chi_square(_gender_payment_counts(star), "gender_name", "payment_name")
     return test.select("n", "dof", "chi2", "p", "cramers_v", "significant")
 
 
@@ -547,7 +551,7 @@ def gender_payment_association(spark: SparkSession, folder: str) -> DataFrame:
 def promotion_association_of(star: Star) -> DataFrame:
     counts = (star.shopper.where(F.col("newsletter").isNotNull() & F.col("voucher").isNotNull())
               .groupBy("newsletter", "voucher").agg(F.count(F.lit(1)).alias("n")))
-    test = chi_square(dense_counts(counts, "newsletter", "voucher"), "newsletter", "voucher")
+    test = chi_square(counts, "newsletter", "voucher")
     return test.select("n", "dof", "chi2", "p", "cramers_v", "significant")
 
 

@@ -117,3 +117,31 @@ def test_pearson_known_values_and_edges(spark):
     assert stats.linear_trend(constant, "x", "y").collect()[0]["slope"] is None
     two = spark.createDataFrame([(1, 1.0), (2, 3.0)], "x int, y double")
     assert stats.pearson(two, "x", "y").collect()[0]["p"] == 1.0
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_chi_square_needs_no_zero_cells(spark, seed):
+    rng = random.Random(seed)
+    rows, cols = rng.randint(2, 4), rng.randint(2, 4)
+    table = [[rng.choice([0, 0, rng.randint(1, 40)]) for _ in range(cols)] for _ in range(rows)]
+    for i in range(rows):
+        table[i][i % cols] += 1
+    for j in range(cols):
+        table[j % rows][j] += 1
+    dense = [(f"r{i}", f"c{j}", n) for i, row in enumerate(table) for j, n in enumerate(row)]
+    sparse = [cell for cell in dense if cell[2] > 0]
+    a = stats.chi_square(spark.createDataFrame(dense, "row string, col string, n long"), "row", "col").collect()[0]
+    b = stats.chi_square(spark.createDataFrame(sparse, "row string, col string, n long"), "row", "col").collect()[0]
+    assert a == b
+    # the textbook sum over every cell, zero cells included
+    n = sum(map(sum, table))
+    rt = [sum(r) for r in table]
+    ct = [sum(table[i][j] for i in range(rows)) for j in range(cols)]
+    dof = (rows - 1) * (cols - 1)
+    terms = []
+    for i in range(rows):
+        for j in range(cols):
+            e = rt[i] * ct[j] / n
+            d = abs(table[i][j] - e)
+            terms.append((max(d - 0.5, 0) if dof == 1 else d) ** 2 / e)
+    assert a["chi2"] == pytest.approx(round(sum(terms), 4), abs=1e-4)
