@@ -57,22 +57,25 @@ def chi_square(cells: DataFrame, row: str, col: str, n: str = "n") -> DataFrame:
     6; ``significant`` compares the unrounded ``p`` with 0.05.  ``cramers_v`` is null when
     either dimension has a single level.
     """
-    # The cells table holds at most r x c rows; its windows and aggregates stay small.
+    # The cells table holds at most r x c rows (a few per level pair), so it is gathered
+    # into one partition, where every window below runs without another shuffle.
     everything = Window.partitionBy()
-    seen = cells.where(F.col(n) > 0)
+    seen = cells.where(F.col(n) > 0).coalesce(1)
     framed = (seen
               .withColumn("_R", F.sum(n).over(Window.partitionBy(row)))
               .withColumn("_C", F.sum(n).over(Window.partitionBy(col)))
               .withColumn("_N", F.sum(n).over(everything))
               .withColumn("_row1", F.min(row).over(everything))
-              .withColumn("_col1", F.min(col).over(everything)))
+              .withColumn("_col1", F.min(col).over(everything))
+              .withColumn("_r", F.size(F.collect_set(row).over(everything)))
+              .withColumn("_c", F.size(F.collect_set(col).over(everything))))
     o = F.col(n).cast("double")
     e = F.col("_R").cast("double") * F.col("_C").cast("double") / F.col("_N").cast("double")
     first = (F.col(row) == F.col("_row1")) & (F.col(col) == F.col("_col1"))
     summary = framed.agg(
         F.max("_N").alias("n"),
-        F.count_distinct(row).cast("int").alias("r"),
-        F.count_distinct(col).cast("int").alias("c"),
+        F.max("_r").cast("int").alias("r"),
+        F.max("_c").cast("int").alias("c"),
         F.sum(F.pow(o - e, 2) / e).alias("_observed"),
         F.sum(F.col("_R").cast("decimal(38,0)") * F.col("_C").cast("decimal(38,0)")).alias("_rc"),
         F.sum(F.when(first, o).otherwise(0.0)).alias("_o11"),
