@@ -62,25 +62,25 @@ def chi_square(cells: DataFrame, row: str, col: str, n: str = "n") -> DataFrame:
     everything = Window.partitionBy()
     seen = cells.where(F.col(n) > 0).coalesce(1)
     framed = (seen
-              .withColumn("_R", F.sum(n).over(Window.partitionBy(row)))
-              .withColumn("_C", F.sum(n).over(Window.partitionBy(col)))
-              .withColumn("_N", F.sum(n).over(everything))
+              .withColumn("_row_total", F.sum(n).over(Window.partitionBy(row)))
+              .withColumn("_col_total", F.sum(n).over(Window.partitionBy(col)))
+              .withColumn("_total", F.sum(n).over(everything))
               .withColumn("_row1", F.min(row).over(everything))
               .withColumn("_col1", F.min(col).over(everything))
-              .withColumn("_r", F.size(F.collect_set(row).over(everything)))
-              .withColumn("_c", F.size(F.collect_set(col).over(everything))))
+              .withColumn("_row_levels", F.size(F.collect_set(row).over(everything)))
+              .withColumn("_col_levels", F.size(F.collect_set(col).over(everything))))
     o = F.col(n).cast("double")
-    e = F.col("_R").cast("double") * F.col("_C").cast("double") / F.col("_N").cast("double")
+    e = F.col("_row_total").cast("double") * F.col("_col_total").cast("double") / F.col("_total").cast("double")
     first = (F.col(row) == F.col("_row1")) & (F.col(col) == F.col("_col1"))
     summary = framed.agg(
-        F.max("_N").alias("n"),
-        F.max("_r").cast("int").alias("r"),
-        F.max("_c").cast("int").alias("c"),
+        F.max("_total").alias("n"),
+        F.max("_row_levels").cast("int").alias("r"),
+        F.max("_col_levels").cast("int").alias("c"),
         F.sum(F.pow(o - e, 2) / e).alias("_observed"),
-        F.sum(F.col("_R").cast("decimal(38,0)") * F.col("_C").cast("decimal(38,0)")).alias("_rc"),
+        F.sum(F.col("_row_total").cast("decimal(38,0)") * F.col("_col_total").cast("decimal(38,0)")).alias("_rc"),
         F.sum(F.when(first, o).otherwise(0.0)).alias("_o11"),
-        F.max(F.when(F.col(row) == F.col("_row1"), F.col("_R"))).cast("double").alias("_r1"),
-        F.max(F.when(F.col(col) == F.col("_col1"), F.col("_C"))).cast("double").alias("_c1"),
+        F.max(F.when(F.col(row) == F.col("_row1"), F.col("_row_total"))).cast("double").alias("_r1"),
+        F.max(F.when(F.col(col) == F.col("_col1"), F.col("_col_total"))).cast("double").alias("_c1"),
     ).withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
     big_n = F.col("n").cast("double")
     dof = ((F.col("r") - 1) * (F.col("c") - 1)).cast("int")
