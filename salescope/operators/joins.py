@@ -73,14 +73,14 @@ def skew_safe_join(big: DataFrame, dim: DataFrame, key: str, min_share: float =
 #: Largest code list turned into a literal ``IN`` filter.
 MAX_LITERAL_CODES = 10_000
 
-_codes: dict[tuple[str, int, str], list | None] = {}
+_codes: dict[tuple[str, int, str, int], list | None] = {}
 
 
 def known_codes(catalogue: DataFrame, column: str, max_codes: int = MAX_LITERAL_CODES) -> list | None:
     """The distinct non-null values of ``column`` in a small catalogue, or None when it
     holds more than ``max_codes`` (fetched once per plan)."""
     try:
-        key = (catalogue.sparkSession.sparkContext.applicationId, catalogue.semanticHash(), column)
+        key = (catalogue.sparkSession.sparkContext.applicationId, catalogue.semanticHash(), column, max_codes)
     except Exception:
         key = None
     if key is not None and key in _codes:
@@ -93,14 +93,15 @@ def known_codes(catalogue: DataFrame, column: str, max_codes: int = MAX_LITERAL_
     return found
 
 
-def keep_known(df: DataFrame, catalogue: DataFrame, column: str) -> DataFrame:
+def keep_known(df: DataFrame, catalogue: DataFrame, column: str,
+               max_codes: int = MAX_LITERAL_CODES) -> DataFrame:
     """Rows of ``df`` whose ``column`` exists in ``catalogue``.
 
     A small catalogue becomes a literal ``IN`` filter, which Spark pushes into the scan
     of ``df``; a large one is a semi join against its broadcast (size-checked) or
     shuffled keys.
     """
-    codes = known_codes(catalogue, column)
+    codes = known_codes(catalogue, column, max_codes)
     if codes is not None:
         return df.where(F.col(column).isin(codes))
     return df.join(bounded_broadcast(catalogue.select(column)), column, "left_semi")

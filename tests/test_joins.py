@@ -23,3 +23,25 @@ def test_bounded_broadcast_checks_the_size(spark):
     large = spark.range(50)
     assert fits(small, 10) and not fits(large, 10)
     assert bounded_broadcast(large, 10) is large
+
+
+def test_catalogue_filter_and_its_fallback_agree(spark):
+    from salescope.operators.joins import keep_known, known_codes
+
+    catalogue = spark.createDataFrame([(c,) for c in (0, 1, 2, 3)], "code smallint")
+    rows = spark.createDataFrame([(i, i % 6 if i % 7 else None) for i in range(50)], "id long, code smallint")
+    assert known_codes(catalogue, "code") == [0, 1, 2, 3]
+    assert known_codes(catalogue, "code", max_codes=2) is None
+    literal = sorted(r["id"] for r in keep_known(rows, catalogue, "code").collect())
+    joined = sorted(r["id"] for r in keep_known(rows, catalogue, "code", max_codes=2).collect())
+    assert literal == joined and literal
+
+
+def test_spread_only_splits_narrow_inputs(spark):
+    from salescope.operators.partitioning import spread
+
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(8)
+    assert spread(wide, 4) is wide
+    assert sorted(r[0] for r in spread(narrow, 4).collect()) == list(range(100))
