@@ -45,3 +45,22 @@ def test_spread_only_splits_narrow_inputs(spark):
     wide = spark.range(100).repartition(8)
     assert spread(wide, 4) is wide
     assert sorted(r[0] for r in spread(narrow, 4).collect()) == list(range(100))
+
+
+def test_row_ids_over_many_files_are_dense_and_stable(spark, tmp_path):
+    from salescope.operators.keys import stable_row_ids, with_source_position
+
+    path = str(tmp_path / "rows")
+    spark.range(1000).select((F.col("id") % 7).alias("v")).repartition(5).write.parquet(path)
+    first = stable_row_ids(with_source_position(spark.read.parquet(path))).select("row_id", "v").collect()
+    again = stable_row_ids(with_source_position(spark.read.parquet(path))).select("row_id", "v").collect()
+    assert sorted(r["row_id"] for r in first) == list(range(1, 1001))
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_positions_follow_the_order_across_partitions(spark):
+    from salescope.operators.keys import with_positions
+
+    df = spark.range(5000).select(((F.col("id") * 7919) % 5000).alias("k")).repartition(7)
+    rows = with_positions(df, ["k"]).collect()
+    assert sorted((r["position"], r["k"]) for r in rows) == [(i + 1, i) for i in range(5000)]
