@@ -65,16 +65,12 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[
 
 def _columns(held: list[pa.RecordBatch], key: str) -> tuple[dict[str, np.ndarray], np.ndarray]:
     table = pa.Table.from_batches(held).combine_chunks()
-    columns = {name: _array(table.column(name)) for name in table.column_names}
+    columns = {name: table.column(name).to_numpy() for name in table.column_names}
     keys = columns[key]
     starts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
     return columns, starts
 
 
-def _array(column: pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy()
-
-
 def local_roots(linked: np.ndarray) -> np.ndarray:
     """For a symmetric boolean matrix, the first member of each row's connected component."""
     roots = np.full(len(linked), -1)
@@ -85,3 +81,21 @@ def local_roots(linked: np.ndarray) -> np.ndarray:
                 roots[frontier] = first
                 frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
     return roots
+
+
+def matching_groups(starts: np.ndarray, close: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                    small: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the groups worth a full comparison.
+
+    These are all groups above ``small`` rows and the small ones with a close pair.
+    ``close`` tells for the rows of two index arrays which pairs are close.
+    """
+    sizes = np.diff(starts)
+    hit = sizes > small
+    group = np.repeat(np.arange(len(sizes)), sizes)
+    few = np.flatnonzero(~hit[group])
+    for step in range(1, small):
+        few = few[few + step < len(group)]
+        few = few[group[few] == group[few + step]]
+        hit[group[few[close(few, few + step)]]] = True
+    return starts[:-1][hit], starts[1:][hit]

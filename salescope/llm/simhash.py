@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm.components import connected_components
-from salescope.llm.groups import compare_in_blocks, local_roots
+from salescope.llm.groups import compare_in_blocks, local_roots, matching_groups
 from salescope.session import ensure_checkpoint_dir
 from salescope.sources.tables import read_table
 
@@ -108,9 +108,10 @@ def near_fingerprints(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 ["anchor", "bits", "near"])
 
     def compare(columns: dict[str, np.ndarray], starts: np.ndarray) -> pa.Table:
-        own, side = columns["bits"].view(np.uint64), columns["side"]
+        own = columns["bits"].view(np.uint64)
+        close = lambda i, j: np.bitwise_count(own[i] ^ own[j]) <= max_bits
         found = []
-        for first, end in zip(*_with_match(own, starts, max_bits)):
+        for first, end in zip(*matching_groups(starts, close)):
             linked = np.bitwise_count(own[first:end, None] ^ own[None, first:end]) <= max_bits
             roots = local_roots(linked) + first
             moved = np.flatnonzero(roots != np.arange(first, end)) + first
@@ -122,18 +123,6 @@ def near_fingerprints(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return compare_in_blocks(rows, "anchor", "bits", compare, "a bigint, b bigint", needs="near")
 
 
-def _with_match(own: np.ndarray, starts: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the groups worth a full comparison: large ones, and small ones with a close pair."""
-    sizes = np.diff(starts)
-    hit = sizes > 16
-    group = np.repeat(np.arange(len(sizes)), sizes)
-    for step in range(1, int(min(16, sizes.max(initial=1)))):
-        same = group[step:] == group[:-step]
-        close = np.bitwise_count(own[step:] ^ own[:-step]) <= max_bits
-        hit[group[step:][same & close]] = True
-    return starts[:-1][hit], starts[1:][hit]
-
-
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``(doc_id, bits, component_id)`` for every row of ``docs``.
 
