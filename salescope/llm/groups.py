@@ -18,32 +18,44 @@ from pyspark.sql import functions as F
 def compare_in_blocks(rows: DataFrame, key: str, row_id: str,
                       compare: Callable[[dict[str, np.ndarray], np.ndarray], pa.Table],
                       schema: str, needs: str | None = None, block_rows: int = 2048) -> DataFrame:
-    """Apply ``compare`` to every pair of blocks of every group of ``key``.
+    """Apply ``compare`` to every pair of blocks of every group of ``key``; see the two steps below."""
+    return compare_pairs(block_pairs(rows, key, row_id, needs, block_rows), compare, schema)
 
-    ``compare`` gets the columns of several whole groups in a row and the start of each
-    group (with the end of the last).  Column ``side`` is 0 and 1 for the two blocks of a
-    pair, and 0 throughout when a block meets itself.  ``needs`` names a boolean column of
-    which a group must have a true value to be worth comparing.  Groups of one row are left out.
+
+def block_pairs(rows: DataFrame, key: str, row_id: str, needs: str | None = None, block_rows: int = 2048) -> DataFrame:
+    """Replace ``key`` by ``pair``: each row once for every pair of blocks that its block is in.
+
+    Column ``side`` is 0 and 1 for the two blocks of a pair, and 0 throughout when a block
+    meets itself.  ``needs`` names a boolean column of which a group must have a true value to
+    be worth comparing.  Groups of one row are left out.
     """
     wanted = F.count("*") > 1
     if needs:
         wanted = wanted & F.bool_or(needs)
     sizes = (rows.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n"), wanted.alias("_wanted"))
              .where("_wanted").select("_key", F.ceil(F.col("_n") / block_rows).alias("_blocks")))
-    paired = (rows.join(sizes, rows[key] == sizes["_key"])
-              .withColumn("_own", F.pmod(F.xxhash64(row_id), F.col("_blocks")))
-              .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
-              .withColumn("_low", F.least("_own", "_other")).withColumn("_high", F.greatest("_own", "_other"))
-              .withColumn("side", F.when(F.col("_own") == F.col("_low"), 0).otherwise(1))
-              .withColumn("_pair", F.xxhash64("_key", "_low", "_high"))
-              .drop("_key", "_blocks", "_own", "_other", "_low", "_high", key))
-    dealt = paired.repartition("_pair").sortWithinPartitions("_pair")
+    return (rows.join(sizes, rows[key] == sizes["_key"])
+            .withColumn("_own", F.pmod(F.xxhash64(row_id), F.col("_blocks")))
+            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
+            .withColumn("_low", F.least("_own", "_other")).withColumn("_high", F.greatest("_own", "_other"))
+            .withColumn("side", F.when(F.col("_own") == F.col("_low"), 0).otherwise(1))
+            .withColumn("pair", F.xxhash64("_key", "_low", "_high"))
+            .drop("_key", "_blocks", "_own", "_other", "_low", "_high", key))
+
+
+def compare_pairs(rows: DataFrame, compare: Callable[[dict[str, np.ndarray], np.ndarray], pa.Table],
+                  schema: str) -> DataFrame:
+    """Bring the rows of each ``pair`` together and apply ``compare``.
+
+    ``compare`` gets the columns of several whole groups in a row and the start of each group,
+    with the end of the last.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns, starts in whole_groups(batches, "_pair"):
+        for columns, starts in whole_groups(batches, "pair"):
             yield from compare(columns, starts).to_batches()
 
-    return dealt.mapInArrow(run, schema)
+    return rows.repartition("pair").sortWithinPartitions("pair").mapInArrow(run, schema)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray]]:
