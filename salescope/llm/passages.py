@@ -103,7 +103,7 @@ def recurring(before: list[bytes], after: list[bytes], window: int) -> np.ndarra
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, core: int = CORE) -> DataFrame:
-    """``(row, start, end)`` byte ranges of ``docs (row, text)`` covered by recurring windows; they may overlap."""
+    """``(row, start, end)`` byte ranges of ``docs (doc_id, text, row)`` covered by recurring windows; they may overlap."""
     ensure_checkpoint_dir(docs.sparkSession)
     tuples = _tuples(docs, window, core)
     again = tuples.groupBy(F.col("core").alias("_core")).agg(F.count("*").alias("_n")).where("_n > 1").select("_core")
@@ -115,10 +115,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, core: int = CORE) -> D
         "row", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
 
     pairs = block_pairs(classes.select("core", "span", "one.*"), "core", "span").drop("side", "span")
-    texts = docs.select(F.col("row").alias("_row"), F.col("text").cast("binary").alias("_data"))
+    texts = docs.select("doc_id", "text", F.col("row").alias("_row"))  # as in without_repeats, to share its shuffle
     contexts = pairs.join(texts, pairs["row"] == texts["_row"]).select(
-        "pair", "row", "place", "first",
-        F.expr(f"substring(_data, cast(first + 1 AS int), cast(last - first + {window} AS int))").alias("context"))
+        "pair", "row", "place", "first", "doc_id",
+        F.expr(f"substring(cast(text AS binary), cast(first + 1 AS int), cast(last - first + {window} AS int))").alias("context"))
 
     def compare(columns: dict[str, np.ndarray], starts: np.ndarray) -> pa.Table:
         rows, places, firsts, contexts = (columns[c] for c in ("row", "place", "first", "context"))
@@ -145,7 +145,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     remains.  Repeated rows count as places of their own.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    spans = repeated_spans(docs.select("row", "text"), window)
+    spans = repeated_spans(docs, window)
     spans = spans.groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "end")).alias("found"))
     joined = docs.join(spans, docs["row"] == spans["_row"], "left").select(
         "doc_id", "text", "found.start", "found.end")
