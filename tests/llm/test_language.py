@@ -6,7 +6,7 @@ import pytest
 
 from salescope.llm import language
 
-SCHEMA = "doc_id bigint, text string, lang string, lang_pred string, `odd.name` int"
+SCHEMA = "doc_id bigint, text string, lang string, lang_pred string, `odd name` int"
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -38,7 +38,7 @@ def test_rejects_strange_texts_and_keeps_neighbours_apart(spark):
     frame = spark.createDataFrame(rows + odd + odd[:1], SCHEMA)
     models = language.train(frame)
     found = language.identify(frame, models)
-    assert found.columns == ["doc_id", "text", "lang", "odd.name", "lang_pred", "lang_score", "lang_accepted"]
+    assert found.columns == ["doc_id", "text", "lang", "odd name", "lang_pred", "lang_score", "lang_accepted"]
     got = {r["doc_id"]: r for r in found.collect()}
     assert all(got[r[0]]["lang_pred"] == r[2] and got[r[0]]["lang_accepted"] for r in rows)
     assert [got[d]["lang_pred"] for d in (900, 901, 902)] == ["und"] * 3
