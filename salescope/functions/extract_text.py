@@ -23,9 +23,9 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None",
 # ASCII white space trimmed around every field.
 ASCII_WHITESPACE = " \t\n\r\f\u000b"
 
-_INT_FORM = r"^-?[0-9]+(\.0+)?$"
-_MONEY_FORM = r"^-?[0-9]+(\.[0-9]+)?$"
-_DATE_FORM = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{2}$"
+_INT_FORM = r"^-?[0-9]+(\.0+)?\z"
+_MONEY_FORM = r"^-?[0-9]+(\.[0-9]+)?\z"
+_DATE_FORM = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{2}\z"
 
 
 def strip_one_cr(text: Column) -> Column:

@@ -12,28 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of rows broadcast to every executor by the helpers in this package.
+#: Largest side, in rows and in bytes, broadcast to every executor by the helpers in this package.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
-_checked: dict[tuple[str, int, int], bool] = {}
 
+def fits(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (checked once per plan)."""
-    try:
-        key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    except Exception:
-        key = None
-    if key is not None and key in _checked:
-        return _checked[key]
-    ok = df.limit(max_rows + 1).count() <= max_rows
-    if key is not None:
-        _checked[key] = ok
-    return ok
+    The table is looked at afresh on every call, since it may have grown since the last one;
+    no more than ``max_rows`` + 1 rows are read.
+    """
+    texts = [f.name for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    size = F.lit(8 * len(df.columns))
+    for name in texts:
+        size = size + F.coalesce(F.octet_length(F.col(f"`{name}`")), F.lit(0))
+    rows, found = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= max_rows and (found or 0) <= max_bytes
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` holds at most ``max_rows`` rows, else ``df`` itself."""
+    """``broadcast(df)`` when ``df`` is small (see :func:`fits`), else ``df`` itself."""
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
@@ -70,38 +69,9 @@ def skew_safe_join(big: DataFrame, dim: DataFrame, key: str, min_share: float =
     return hot_rows.join(F.broadcast(hot_dim), key).unionByName(cold_rows.join(dim, key))
 
 
-#: Largest code list turned into a literal ``IN`` filter.
-MAX_LITERAL_CODES = 10_000
-
-_codes: dict[tuple[str, int, str, int], list | None] = {}
-
-
-def known_codes(catalogue: DataFrame, column: str, max_codes: int = MAX_LITERAL_CODES) -> list | None:
-    """The distinct non-null values of ``column`` in a small catalogue, or None when it
-    holds more than ``max_codes`` (fetched once per plan)."""
-    try:
-        key = (catalogue.sparkSession.sparkContext.applicationId, catalogue.semanticHash(), column, max_codes)
-    except Exception:
-        key = None
-    if key is not None and key in _codes:
-        return _codes[key]
-    values = [r[0] for r in catalogue.select(column).where(F.col(column).isNotNull()).distinct()
-              .limit(max_codes + 1).collect()]
-    found = sorted(values) if len(values) <= max_codes else None
-    if key is not None:
-        _codes[key] = found
-    return found
-
-
-def keep_known(df: DataFrame, catalogue: DataFrame, column: str,
-               max_codes: int = MAX_LITERAL_CODES) -> DataFrame:
-    """Rows of ``df`` whose ``column`` exists in ``catalogue``.
+def keep_known(df: DataFrame, catalogue: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` exists in ``catalogue`` as it is when the query runs.
 
-    A small catalogue becomes a literal ``IN`` filter, which Spark pushes into the scan
-    of ``df``; a large one is a semi join against its broadcast (size-checked) or
-    shuffled keys.
+    A small catalogue is broadcast, so the rows of ``df`` do not move.
     """
-    codes = known_codes(catalogue, column, max_codes)
-    if codes is not None:
-        return df.where(F.col(column).isin(codes))
     return df.join(bounded_broadcast(catalogue.select(column)), column, "left_semi")

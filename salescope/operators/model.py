@@ -4,9 +4,8 @@ The sales set is every purchase whose customer, payment method and channel exist
 Purchases are by far the largest table and one customer (the shared walk-in account)
 can carry a large share of them, so:
 
-* payment and channel existence is checked against the small catalogues as filters
-  pushed into the purchase scan (a broadcast semi join for an unusually large
-  catalogue), which never shuffles purchases;
+* payment and channel existence is checked by semi joins with the small catalogues, which
+  are broadcast after a size check, so purchases are not shuffled;
 * questions that aggregate first reduce purchases map-side to one row per customer and
   grouping key (:func:`customer_rollup`) and only then join the customer dimension, whose
   key is unique, so the hot customer collapses to a handful of rows before any shuffle;
@@ -36,10 +35,7 @@ SALES_VIEW_COLUMNS = (
 
 
 def catalogued_purchases(star: Star) -> DataFrame:
-    """Purchases whose payment method and channel exist in the catalogues.
-
-    The catalogues are small, so their codes become filters pushed into the purchase scan.
-    """
+    """Purchases whose payment method and channel exist in the catalogues."""
     return keep_known(keep_known(star.purchases, star.payments, "payment_id"), star.channels, "channel_id")
 
 

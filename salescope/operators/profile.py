@@ -194,15 +194,11 @@ def code_frequencies(df: DataFrame, columns, labels: DataFrame | None = None) ->
     return out.select("column_name", "code", "label", "rows", pct(F.col("rows"), total).alias("pct"))
 
 
-def decimal_scale_profile(df: DataFrame, columns, max_scale: int = 3) -> DataFrame:
+def decimal_scale_profile(df: DataFrame, columns) -> DataFrame:
     """``column_name, decimals, rows``: values by the number of decimals they really use."""
-    long = to_long(df, columns, key="column_name", value="value")
-    decimals = None
-    for k in range(max_scale):
-        cond = F.col("value") == F.round(F.col("value"), k)
-        decimals = F.when(cond, F.lit(k)) if decimals is None else decimals.when(cond, F.lit(k))
-    decimals = decimals.otherwise(F.lit(max_scale)) if decimals is not None else F.lit(0)
-    return (long.groupBy("column_name", decimals.cast("int").alias("decimals"))
+    long = to_long(df, columns, key="column_name", value="value", value_type="string")
+    decimals = F.length(F.regexp_extract("value", r"\.([0-9]*[1-9])0*\z", 1))
+    return (long.groupBy("column_name", decimals.alias("decimals"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
 

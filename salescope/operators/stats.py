@@ -13,29 +13,17 @@ from pyspark.sql import functions as F
 from salescope.functions.pvalues import chi2_upper_tail, pearson_two_sided_p
 
 
-def dense_counts(counts: DataFrame, row: str, col: str, n: str = "n", levels=None) -> DataFrame:
+def dense_counts(counts: DataFrame, row: str, col: str, n: str = "n") -> DataFrame:
     """Contingency cells for every present row level x present column level.
 
-    ``counts`` holds ``(row, col, n)`` for the observed pairs.  Unobserved pairs are added
-    with ``n = 0`` through ``pivot``.  ``levels``, when given, lists every possible column
-    level (a catalogue); levels with no observation are then dropped again.  Without it
-    Spark fetches the distinct column levels first (refusing more than
-    ``spark.sql.pivotMaxValues``).  Either way the table stays as small as its levels.
+    ``counts`` holds ``(row, col, n)`` for the observed pairs.  Each row level is given a zero
+    for every column level, and the observed counts are added.  Levels stay data throughout,
+    so any text can be one.
     """
-    col_type = counts.schema[col].dataType
-    pivoted = counts.groupBy(row).pivot(col, list(levels) if levels is not None else None)
-    wide = pivoted.agg(F.sum(n))
-    names = [c for c in wide.columns if c != row]
-    if not names:
-        return counts.select(row, col, F.col(n).cast("long").alias(n)).limit(0)
-    long = (wide.unpivot([row], names, col, n)
-            .select(row, F.col(col).cast(col_type).alias(col),
-                    F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n)))
-    if levels is None:
-        return long
-    # The cells table is small (row levels x catalogue levels).
-    totals = long.withColumn("_level_total", F.sum(n).over(Window.partitionBy(col)))
-    return totals.where(F.col("_level_total") > 0).drop("_level_total")
+    levels = counts.select(F.collect_set(col)).scalar()
+    zeros = counts.select(row).distinct().select(row, F.explode(levels).alias(col), F.lit(0).cast("long").alias(n))
+    observed = counts.select(row, col, F.col(n).cast("long").alias(n))
+    return zeros.unionByName(observed).groupBy(row, col).agg(F.sum(n).alias(n))
 
 
 def chi_square(cells: DataFrame, row: str, col: str, n: str = "n") -> DataFrame:

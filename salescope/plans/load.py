@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators.joins import bounded_broadcast, known_codes
+from salescope.operators.joins import bounded_broadcast
 from salescope.operators.keys import stable_row_ids, with_source_position
 from salescope.plans.staging import check_rules, control_totals_of
 from salescope.schema import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, PURCHASE_SCHEMA, STAGED_COLUMNS
@@ -72,18 +72,12 @@ def _row_rules() -> list[tuple[str, Column]]:
 def _with_catalogue_flags(staged: DataFrame, payments: DataFrame, channels: DataFrame) -> DataFrame:
     """Add ``_payment_known`` and ``_channel_known`` (true, or null when unknown).
 
-    Small catalogues become literal code lists; a large one is a broadcast (size-checked)
-    or shuffled lookup.  Staging rows are never shuffled for a small catalogue.
+    Small catalogues are broadcast after a size check, so staging rows are not shuffled.
     """
     out = staged
     for catalogue, column, flag in ((payments, "payment_id", "_payment_known"),
                                     (channels, "channel_id", "_channel_known")):
-        codes = known_codes(catalogue, column)
-        if codes is not None:
-            out = out.withColumn(flag, F.when(F.col(column).isin(codes), F.lit(True)))
-        else:
-            lookup = catalogue.select(column, F.lit(True).alias(flag))
-            out = out.join(bounded_broadcast(lookup), column, "left")
+        out = out.join(bounded_broadcast(catalogue.select(column, F.lit(True).alias(flag))), column, "left")
     return out
 
 

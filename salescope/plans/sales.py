@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions import labels as L
 from salescope.functions.numeric import exact_mean, pct, rounded_ratio, round_half_up
-from salescope.operators.joins import MAX_BROADCAST_ROWS, bounded_broadcast, fits
+from salescope.operators.joins import bounded_broadcast
 from salescope.operators.model import catalogued_purchases, customer_rollup
 from salescope.operators.stats import chi_square, dense_counts, linear_trend, pearson
 from salescope.sources.tables import Star
@@ -501,16 +501,8 @@ def customer_purchase_reconciliation(spark: SparkSession, folder: str) -> DataFr
 # --------------------------------------------------------------- associations
 
 
-def _names(catalogue: DataFrame, column: str) -> list[str]:
-    """The labels of a code catalogue (a small table, size-checked before collecting)."""
-    if not fits(catalogue, MAX_BROADCAST_ROWS):
-        return None
-    return sorted({r[0] for r in catalogue.select(column).collect()})
-
-
 def contingency_table_of(star: Star) -> DataFrame:
-    return dense_counts(_gender_payment_counts(star), "gender_name", "payment_name",
-                        levels=_names(star.payments, "payment_name"))
+    return dense_counts(_gender_payment_counts(star), "gender_name", "payment_name")
 
 
 def contingency_table(spark: SparkSession, folder: str) -> DataFrame:

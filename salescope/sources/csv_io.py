@@ -12,7 +12,7 @@ value is cast strictly, so a value that does not fit its column fails the read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,7 +47,8 @@ def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType = STAGE
     then read as text with ``enforceSchema`` off, which makes Spark check the header of
     every part file against those names and fail on any file that differs.  Raises
     :class:`HeaderMismatch` when the header does not name exactly the schema's columns.
-    A value that cannot be cast fails the job that reads the rows.
+    A value that does not fit its column exactly, such as a third decimal where the
+    column has two, fails the job that reads the rows.
     """
     expected = [f.name for f in schema.fields]
     header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
@@ -56,7 +57,21 @@ def read_staged_csv(spark: SparkSession, path: str, schema: T.StructType = STAGE
     text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
     rows = (spark.read.schema(text_schema).option("header", True).option("enforceSchema", False)
             .option("mode", "FAILFAST").csv(path))
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return rows.select(*[_strictly(f.name, f.dataType) for f in schema.fields])
+
+
+def _strictly(column: str, data_type: T.DataType) -> Column:
+    """``column`` as ``data_type``; text that is not exactly such a value fails the job."""
+    text = F.col(column)
+    if isinstance(data_type, T.DecimalType):
+        form = rf"^-?[0-9]+(\.[0-9]{{1,{data_type.scale}}})?\z" if data_type.scale else r"^-?[0-9]+\z"
+    elif isinstance(data_type, T.DateType):
+        form = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+    else:
+        form = r"^-?[0-9]+\z"
+    value = F.when(text.rlike(form), text.try_cast(data_type))
+    wrong = F.concat(F.lit(f"{column} is not {data_type.simpleString()}: "), text)
+    return F.when(text.isNull() | value.isNotNull(), value).otherwise(F.raise_error(wrong).cast(data_type)).alias(column)
 
 
 def write_clean_csv_of(staged: DataFrame, root: str) -> str:

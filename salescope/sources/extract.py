@@ -98,6 +98,6 @@ def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
     within = F.col("_mid") - F.col("_first_mid")
     return numbered.select(
         (F.col("_global_before") + within + 1).alias("line_id"),
-        F.element_at(F.split("_path", "/"), -1).alias("file_name"),
+        F.col("_path").alias("file_name"),
         (F.col("_before") + within + 1).cast("int").alias("line_no"),
         "text")

@@ -29,9 +29,18 @@ def test_files_become_numbered_lines(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     by_file = {}
     for r in rows:
-        by_file.setdefault(r["file_name"], {})[r["line_no"]] = r["text"]
+        by_file.setdefault(os.path.basename(r["file_name"]), {})[r["line_no"]] = r["text"]
     assert by_file["ventas_20210301_000001.csv"] == {i + 1: t for i, t in enumerate(a)}
     assert by_file["ventas_20210302_000001.csv"] == {i + 1: t + "\r" for i, t in enumerate(b)}
     assert sorted(r["line_id"] for r in rows) == list(range(1, len(rows) + 1))
     assert len(typed) == 2000 + 2
     assert sum(1 for r in typed if r["valid"]) == 2002
+
+
+def test_files_of_one_name_in_two_folders_stay_apart(spark, tmp_path):
+    header = "Id_cliente;Edad;Genero;Venta_total;N_Compras;FechaCompra;MontoCompra;MetodoPago;Tiempo;Navegador;Boletin;Vale"
+    for number in (1, 2):
+        (tmp_path / str(number)).mkdir()
+        _write(tmp_path / str(number), "v.csv", [header, f"{number};30;0;50.5;1;01.01.21;10.005;0;180;0;0;0"], "\n")
+    typed = prepare.typed_lines(read_extract_files(spark, str(tmp_path / "*"))).collect()
+    assert sorted(r["customer_id"] for r in typed) == [1, 2]

@@ -25,16 +25,26 @@ def test_bounded_broadcast_checks_the_size(spark):
     assert bounded_broadcast(large, 10) is large
 
 
-def test_catalogue_filter_and_its_fallback_agree(spark):
-    from salescope.operators.joins import keep_known, known_codes
-
-    catalogue = spark.createDataFrame([(c,) for c in (0, 1, 2, 3)], "code smallint")
-    rows = spark.createDataFrame([(i, i % 6 if i % 7 else None) for i in range(50)], "id long, code smallint")
-    assert known_codes(catalogue, "code") == [0, 1, 2, 3]
-    assert known_codes(catalogue, "code", max_codes=2) is None
-    literal = sorted(r["id"] for r in keep_known(rows, catalogue, "code").collect())
-    joined = sorted(r["id"] for r in keep_known(rows, catalogue, "code", max_codes=2).collect())
-    assert literal == joined and literal
+def test_long_texts_are_not_broadcast(spark):
+    wide = spark.range(20).select(F.repeat(F.lit("x"), 1000).alias("t"))
+    assert fits(wide, 50) and not fits(wide, 50, max_bytes=10_000)
+
+
+def test_sales_follow_a_catalogue_that_grows_in_place(spark, tmp_path):
+    from salescope.plans import sales
+
+    # made up for the test: ten purchases, half of them with a payment code that is catalogued later
+    def save(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(str(tmp_path / f"{name}.parquet"))
+
+    save("shopper", [(1, 30, 0, 1, 0, 0)], "customer_id long, age short, gender short, purchase_count short, newsletter short, voucher short")
+    save("sales_channel", [(0, "shop", False)], "channel_id short, channel_name string, is_online boolean")
+    catalogue = "payment_id short, payment_name string, is_cash boolean"
+    spark.sql("SELECT id AS purchase_id, 1L AS customer_id, DATE'2021-03-01' AS purchase_date, CAST(2 AS DECIMAL(12,3)) AS amount, "
+              "CAST(id % 2 AS SMALLINT) AS payment_id, 0S AS channel_id FROM range(10)").write.parquet(str(tmp_path / "shop_purchase.parquet"))
+    for codes, expected in (([0], 5), ([0, 1], 10)):
+        save("payment_method", [(c, f"Pago {c} S.A.", c == 0) for c in codes], catalogue)
+        assert sum(r["purchases"] for r in sales.monthly_sales(spark, str(tmp_path)).collect()) == expected
 
 
 def test_spread_only_splits_narrow_inputs(spark):
