@@ -1,6 +1,6 @@
 """Finding licence notices in texts with ordered signature rules.
 
-A rule is a regular expression over lower-case words, a keyword without which it cannot match, and a
+A rule is a regular expression over lower-case words, keywords without which it cannot match, and a
 priority.  Rules come from licence names and the phrases around them.  Texts without any
 keyword are passed over.  Where detections overlap, one that lies within another of the same
 or a higher priority is suppressed, so "gnu lesser general public license 3" is not also a
@@ -9,7 +9,9 @@ mention of the plain licence.
 
 from __future__ import annotations
 
+import functools
 import json
+import operator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,13 +58,13 @@ NAMES = (
                            ("-nc-nd", "(?:by nc nd|attribution non ?commercial no ?deriv(?:ative)?s?)"))
       for version, number in (("2.0", "2 0"), ("3.0", "3 0"), ("4.0", "4 0"))),
 )
-#: Priority, certainty and phrase around a name; the surest come first.
+#: Priority, certainty, phrase around a name and its own keyword; the surest come first.
 FORMS = (
-    (5, 1.0, "spdx license identifier {}"),
-    (4, 0.95, "(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of (?:the )?)?{}(?: licen[cs]e)?"),
-    (4, 0.9, "subject to (?:the )?(?:terms of (?:the )?)?{}(?: licen[cs]e)?"),
-    (3, 0.8, "{} licen[cs]e"),
-    (3, 0.8, "licen[cs]e {}"),
+    (5, 1.0, "spdx license identifier {}", "spdx"),
+    (4, 0.95, "(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of (?:the )?)?{}(?: licen[cs]e)?", "under "),
+    (4, 0.9, "subject to (?:the )?(?:terms of (?:the )?)?{}(?: licen[cs]e)?", "subject to "),
+    (3, 0.8, "{} licen[cs]e", "licen"),
+    (3, 0.8, "licen[cs]e {}", "licen"),
 )
 #: Notices without a licence name: label, phrase, keyword.
 NOTICES = (
@@ -74,26 +76,29 @@ NOTICES = (
     ("bsd", "redistributions? (?:of source code|in binary form) must (?:retain|reproduce) the above copyright notice", "redistribution"),
 )
 
-_RULE = "array<struct<label:string,pattern:string,keyword:string,priority:int,certainty:double>>"
+_RULE = "array<struct<label:string,pattern:string,keywords:array<string>,phrase:string,priority:int,certainty:double>>"
 _FOUND = "struct<label:string,start:int,end:int,priority:int,certainty:double>"
 
 
 def rules() -> list[dict]:
     """All rules, surest first, with a space on either side of what they match."""
-    named = [(label, form.format(name), keyword, priority, certainty)
-             for priority, certainty, form in FORMS for label, name, keyword in NAMES]
-    notices = [(label, phrase, keyword, 2, 0.7) for label, phrase, keyword in NOTICES]
-    return [{"label": label, "pattern": f"(?<= ){pattern}(?= )", "keyword": keyword, "priority": priority, "certainty": certainty}
-            for label, pattern, keyword, priority, certainty in named + notices]
+    named = [_rule(label, form.format(name), keywords.split("|"), own, priority, certainty)
+             for priority, certainty, form, own in FORMS for label, name, keywords in NAMES]
+    return named + [_rule(label, phrase, [keyword], keyword, 2, 0.7) for label, phrase, keyword in NOTICES]
+
+
+def _rule(label: str, pattern: str, keywords: list[str], phrase: str, priority: int, certainty: float) -> dict:
+    """A rule that needs ``phrase`` and one of ``keywords``, each at the start of a word."""
+    return {"label": label, "pattern": f"(?<= ){pattern}(?= )", "keywords": [f" {k}" for k in keywords], "phrase": f" {phrase}",
+            "priority": priority, "certainty": certainty}
 
 
 def _base_rules() -> list[dict]:
-    return [{"label": label, "pattern": f"(?<= ){phrase}(?= )", "keyword": phrase.split()[0], "priority": 0, "certainty": 0.5}
-            for phrase, label in BASE.items()]
+    return [_rule(label, phrase, [phrase], phrase, 0, 0.5) for phrase, label in BASE.items()]
 
 
 #: All matches of the rules whose keyword occurs: pieces between the matches give their places.
-_DETECT = f"""flatten(transform(filter({{rules}}, r -> words RLIKE concat(' (?:', r.keyword, ')')), r -> transform(
+_DETECT = f"""flatten(transform(filter({{rules}}, r -> contains(words, r.phrase) AND exists(r.keywords, k -> contains(words, k))), r -> transform(
     array(named_struct('pieces', split(words, r.pattern, -1), 'found', regexp_extract_all(words, r.pattern, 0))), m -> aggregate(
         m.found, named_struct('at', length(m.pieces[0]), 'out', cast(array() AS array<{_FOUND}>)),
         (s, x) -> named_struct(
@@ -116,10 +121,10 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     lower = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     spaced = F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
     every = rules()
-    keywords = sorted({word for r in [*every, *_base_rules()] for word in r["keyword"].split("|")})
+    phrases = sorted({r["phrase"] for r in [*every, *_base_rules()]})
     literal = lambda some: "from_json('" + json.dumps(some).replace("\\", "\\\\").replace("'", "\\'") + f"', '{_RULE}')"
     texts = docs.select("doc_id", spaced.alias("words")).withColumn(
-        "hit", F.col("words").rlike(" (?:" + "|".join(keywords) + ")"))
+        "hit", functools.reduce(operator.or_, (F.contains("words", F.lit(p)) for p in phrases)))
     none = f"cast(array() AS array<{_FOUND}>)"
     return (texts.withColumn("base", F.expr(f"if(hit, {_DETECT.format(rules=literal(_base_rules()))}, {none})"))
             .withColumn("found", F.expr(f"if(hit, {_DETECT.format(rules=literal(every))}, {none})"))
