@@ -33,9 +33,12 @@ def test_sales_aggregates_reduce_before_the_customer_join(spark, sf001, query):
     assert "BroadcastHashJoin" in plan
 
 
-def test_catalogue_checks_reach_the_scan(spark, sf001):
-    scan = _purchase_scan(_plan(sales.monthly_sales(spark, sf001)))
-    assert "In(payment_id" in scan and "In(channel_id" in scan
+def test_catalogue_checks_do_not_move_purchases(spark, sf001):
+    """Codes are compared with the catalogues themselves, by broadcast, not with a list kept from earlier."""
+    plan = _plan(sales.monthly_sales(spark, sf001))
+    for code in ("payment_id", "channel_id"):
+        assert any("BroadcastHashJoin" in line and code in line and "LeftSemi" in line for line in plan.splitlines())
+    assert "In(payment_id" not in plan
 
 
 def test_sales_page_is_a_top_k(spark, sf001):
