@@ -5,6 +5,9 @@ are equal once that word is deleted from both, and after one inserted word the l
 it equals the shorter.  Each line therefore emits a hashed key for every such variant, and lines with
 equal keys are verified by their edit distance.  One edit leaves one half of a line as it was, so only lines that
 share a half with another line emit variants; this loses no pair.
+
+Words end at spaces.  In scripts written without spaces, such as Chinese, Japanese and Thai, every
+character counts as a word.
 """
 
 from __future__ import annotations
@@ -15,9 +18,13 @@ from pyspark.sql import functions as F
 from salescope.session import ensure_checkpoint_dir
 from salescope.sources.tables import read_table
 
-#: Shorter lines recur by chance and are left alone.  One edit in five words keeps 0.8 of a line.
+#: Shorter lines are near each other by chance, so only their exact copies go.  One edit in five words keeps 0.8 of a line.
 MIN_WORDS = 5
 
+#: Thai to Burmese, Khmer, kana and ideographs.
+_UNSPACED = "[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+_WORDS = f"""if(octet_length(content) > length(content) AND content RLIKE '{_UNSPACED}',
+    split(content, ' |(?<={_UNSPACED})(?=[^ ])|(?<=[^ ])(?={_UNSPACED})'), split(content, ' '))"""
 _PLACE = "named_struct('doc_id', doc_id, 'line', line, 'row', row)"
 #: Halves of a line of n words, seen as the shorter (m = n) or the longer (m = n - 1) of a pair.
 _HALVES = """flatten(transform(array(n, n - 1), m -> array(
@@ -47,11 +54,10 @@ _KEPT = """transform(array(split(text, '\\n')), all -> array_join(transform(
     array_except(sequence(0, size(all) - 1), gone), i -> all[i]), '\\n'))[0]"""
 
 
-def _lines(docs: DataFrame, least: int) -> DataFrame:
-    """``(doc_id, row, line, words, n)`` for every line long enough to count."""
-    lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.select("doc_id", "row", "line", F.split("content", " ").alias("words"))
-    return lines.withColumn("n", F.size("words")).where(F.col("n") >= least)
+def _lines(docs: DataFrame) -> DataFrame:
+    """``(doc_id, row, line, content, words, n)`` for every line that is not blank."""
+    lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(F.col("content").rlike(r"\S"))
+    return lines.withColumn("words", F.expr(_WORDS)).withColumn("n", F.size("words"))
 
 
 def repeated_lines(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
@@ -60,9 +66,8 @@ def repeated_lines(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
     Lines are ordered by ``doc_id``, then by their place.  ``near`` tells near copies from equal lines.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = _lines(docs, least)
-    marked = lines.select(F.expr(_PLACE).alias("place"), F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
-                          F.expr(_HALVES).alias("halves"))
+    marked = _lines(docs).select(F.expr(_PLACE).alias("place"), F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"),
+                                 F.when(F.col("n") >= least, F.expr(_HALVES)).alias("halves"))
     first = marked.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("copies"),
                                            F.any_value("halves").alias("halves")).select(
         "*", F.col("first.row").alias("_row"), F.col("first.line").alias("_line")).checkpoint()
@@ -78,7 +83,7 @@ def repeated_lines(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
 
     texts = docs.select("doc_id", "text", "row")
     candidates = texts.join(opened, texts["row"] == opened["_row"]).select("doc_id", "row", F.inline(F.expr(_OPENED))).select(
-        F.expr(_PLACE).alias("place"), "ways", F.split("content", " ").alias("words")).withColumn("n", F.size("words")).checkpoint()
+        F.expr(_PLACE).alias("place"), "ways", F.expr(_WORDS).alias("words")).withColumn("n", F.size("words")).checkpoint()
     variants = candidates.withColumn("whole", F.expr(_PAIRS)).select("place", "words", "n", "whole", F.inline("ways")).select(
         "place", F.explode(F.expr(_VARIANTS)).alias("v")).select("place", "v.*")
     groups = variants.groupBy(F.col("key").alias("_key")).agg(
@@ -96,9 +101,9 @@ def repeated_lines(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, least: int = MIN_WORDS, keep_row: bool = False) -> DataFrame:
     """``(doc_id, text, n_lines, n_equal, n_near)`` for every row of ``docs``, its text without repeated lines.
 
-    A line goes if an earlier line of the corpus has the same words, or the same but for one
+    A line goes if an earlier line of the corpus is equal, or has the same words but for one
     replaced, inserted or deleted word, whether or not that line stays itself.  Lines end at
-    ``\\n`` and words at spaces; lines of fewer than ``least`` words always stay.  A null text stays null.  Rows that repeat
+    ``\\n``.  Of lines of fewer than ``least`` words only equal ones go, and blank lines always stay.  A null text stays null.  Rows that repeat
     both ``doc_id`` and text keep the same lines; with ``keep_row``,
     column ``row`` tells those apart from others.  Other columns are ignored.
     """

@@ -14,13 +14,14 @@ def one_edit(a, b):
 
 
 def plain(texts):
-    seen, out = [], {}
+    seen, equal, out = [], set(), {}
     for d, text in texts:
         kept = []
         for line in (text or "").split("\n"):
             words = line.split(" ")
-            if len(words) < 5 or not any(one_edit(words, s) for s in seen):
+            if not line.strip() or line not in equal and (len(words) < 5 or not any(one_edit(words, s) for s in seen)):
                 kept.append(line)
+            equal.add(line)
             if len(words) >= 5:
                 seen.append(words)
         out[d] = None if text is None else "\n".join(kept)
@@ -57,3 +58,12 @@ def test_repeated_rows_and_empty_table(spark):
     assert lines.without_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = spark.createDataFrame([(1, "a b c d e f", "", "", 1)] * 2 + [(None, "a b c d e g\nz", "", "", 1)], SCHEMA)
     assert lines.distinct_lines(rows).count() == 3
+
+
+def test_short_lines_and_scripts_without_spaces(spark):
+    texts = ["All rights reserved.\n\nNo. 1\n \n版权所有，保留一切权利。\nสงวนลิขสิทธิ์ทั้งหมด", "All rights reserved.\n\nNo. 2\n \n版权所有，保留一切权力。\nสงวนลิขสิทธิ์ทั้งหมด",
+             "All rights granted.\n今天 Python 很好\n版权没有，放弃一切权利。"]
+    frame = spark.createDataFrame([(d, t, "", "", 0) for d, t in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: r for r in lines.without_repeated_lines(frame).collect()}
+    assert [got[d]["text"] for d in range(3)] == [texts[0], "\nNo. 2\n ", texts[2]]
+    assert (got[1]["n_equal"], got[1]["n_near"]) == (2, 1)
