@@ -22,16 +22,16 @@ from salescope.sources.tables import read_table
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 _VERSION = "(?:version |v ?)?"
-#: Label, names as a regular expression over words, keyword.
+#: Label, names as a regular expression over words, keywords: every name has a word that starts with one of them.
 NAMES = (
-    ("mit", "(?:mit|expat|x11)", "mit"),
+    ("mit", "(?:mit|expat|x11)", "mit|expat|x11"),
     ("isc", "isc", "isc"),
     ("zlib", "zlib(?: libpng)?", "zlib"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("apache-1.1", f"apache(?: software)?(?: license)? {_VERSION}1 1", "apache"),
     ("apache-2.0", f"apache(?: software)?(?: license)? {_VERSION}2(?: 0)?", "apache"),
-    ("bsd-2-clause", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", "bsd"),
+    ("bsd-2-clause", "(?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)", "bsd|freebsd"),
     ("bsd-3-clause", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)", "bsd"),
     ("bsd-4-clause", "(?:bsd 4 clause|4 clause bsd|original bsd)", "bsd"),
     ("gpl-1.0", f"(?:gnu )?(?:gpl|general public license) {_VERSION}1(?: 0)?", "gpl|public"),

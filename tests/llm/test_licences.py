@@ -32,6 +32,9 @@ def test_rules_and_suppression(spark):
         "licensed under the GNU Lesser General Public License v3": {"lgpl-3.0"},
         "This text is available under CC BY-NC-SA 4.0": {"cc-by-nc-sa-4.0"},
         "Copyright (c) 2021 A. Nother, BSD 3-Clause License": {"copyright", "bsd-3-clause"},
+        "Released under the X11 license": {"mit"},
+        "the Expat license": {"mit"},
+        "the FreeBSD license": {"bsd-2-clause"},
         "I permit it under protest": set(),
     }
     frame = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(cases)], SCHEMA)
@@ -39,3 +42,21 @@ def test_rules_and_suppression(spark):
     assert got == dict(enumerate(cases.values()))
     assert len(licences.rules()) > 200
     assert licences.licence_notices(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def spellings(pattern):
+    """Every text that a pattern of groups, alternatives and optional parts matches."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", pattern)
+    if group:
+        parts = {*group[1].split("|"), *([""] if group[2] else [])}
+    elif group := re.search(r"([^?])\?", pattern):
+        parts = {group[1], ""}
+    else:
+        return {pattern}
+    return {s for part in parts for s in spellings(pattern[:group.start()] + part + pattern[group.end():])}
+
+
+def test_every_name_has_one_of_its_keywords():
+    for label, names, keywords in licences.NAMES:
+        for name in spellings(names):
+            assert re.search(names, name) and any(f" {k}" in f" {name}" for k in keywords.split("|")), (label, name)
