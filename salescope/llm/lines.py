@@ -30,17 +30,21 @@ _PLACE = "named_struct('doc_id', doc_id, 'line', line, 'row', row)"
 _HALVES = """flatten(transform(array(n, n - 1), m -> array(
     named_struct('half', xxhash64('head', m, slice(words, 1, m div 2)), 'side', 'head', 'longer', m < n),
     named_struct('half', xxhash64('tail', m, slice(words, n - m + m div 2 + 1, m - m div 2)), 'side', 'tail', 'longer', m < n))))"""
-#: Hash of a line by its neighbouring words, from which a deleted word is taken out in one step.
-_PAIRS = """aggregate(sequence(0, n), 0L, (h, i) -> h ^ xxhash64(if(i = 0, '', words[i - 1]), if(i = n, '', words[i])))"""
-_WITHOUT = """whole ^ xxhash64(if(i = 0, '', words[i - 1]), words[i]) ^ xxhash64(words[i], if(i = n - 1, '', words[i + 1]))
-    ^ xxhash64(if(i = 0, '', words[i - 1]), if(i = n - 1, '', words[i + 1]))"""
+#: Hash of a line by its words, each with its place, so that order and repeats count.
+_WHOLE = "aggregate(transform(words, (w, i) -> xxhash64(i, w)), 0L, (h, x) -> h ^ x)"
+#: For each word, the hash of the line without it, in which later words move up.  Neighbouring entries differ by one
+#: word's move; these differences are summed up from the first entry on, over twice as many at each step.
+_SHORTENED = """aggregate(sequence(0, cast(log2(n) AS int)), transform(words, (w, i) -> if(i = 0,
+        aggregate(transform(words, (v, j) -> if(j = 0, 0L, xxhash64(j - 1, v))), 0L, (h, x) -> h ^ x),
+        xxhash64(i - 1, words[i - 1]) ^ xxhash64(i - 1, w))),
+    (sums, step) -> transform(sums, (x, i) -> if(i < shiftleft(1, step), x, x ^ sums[i - shiftleft(1, step)])))"""
 #: Variants of a line whose head or tail is shared: the words of the other half are deleted in turn.
-_VARIANTS = f"""if(longer,
+_VARIANTS = """if(longer,
     transform(sequence(if(side = 'head', (n - 1) div 2, 0), if(side = 'head', n - 1, (n - 1) div 2)),
-              i -> named_struct('key', xxhash64('insert', n - 1, {_WITHOUT}), 'longer', true)),
+              i -> named_struct('key', xxhash64('insert', n - 1, shortened[i]), 'longer', true)),
     concat(array(named_struct('key', xxhash64('insert', n, whole), 'longer', false)),
            transform(sequence(if(side = 'head', n div 2, 0), if(side = 'head', n - 1, n div 2)),
-                     i -> named_struct('key', xxhash64('replace', n, i, {_WITHOUT}), 'longer', false))))"""
+                     i -> named_struct('key', xxhash64('replace', n, i, whole ^ xxhash64(cast(i AS int), words[i])), 'longer', false))))"""
 #: At most one word is replaced, inserted or deleted: what precedes and follows one place is equal.
 _ONE_EDIT = """abs(size(a) - size(b)) <= 1 AND exists(
     array(coalesce(array_position(zip_with(a, b, (x, y) -> coalesce(x <> y, true)), true), 0)),
@@ -84,7 +88,9 @@ def repeated_lines(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
     texts = docs.select("doc_id", "text", "row")
     candidates = texts.join(opened, texts["row"] == opened["_row"]).select("doc_id", "row", F.inline(F.expr(_OPENED))).select(
         F.expr(_PLACE).alias("place"), "ways", F.expr(_WORDS).alias("words")).withColumn("n", F.size("words")).checkpoint()
-    variants = candidates.withColumn("whole", F.expr(_PAIRS)).select("place", "words", "n", "whole", F.inline("ways")).select(
+    hashed = candidates.withColumn("whole", F.expr(_WHOLE)).withColumn(
+        "shortened", F.expr(f"if(exists(ways, w -> w.longer), {_SHORTENED}, null)"))
+    variants = hashed.select("place", "words", "n", "whole", "shortened", F.inline("ways")).select(
         "place", F.explode(F.expr(_VARIANTS)).alias("v")).select("place", "v.*")
     groups = variants.groupBy(F.col("key").alias("_key")).agg(
         F.count("*").alias("n"), F.min(F.when(F.col("longer"), F.col("place"))).alias("long"),

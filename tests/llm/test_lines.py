@@ -67,3 +67,10 @@ def test_short_lines_and_scripts_without_spaces(spark):
     got = {r["doc_id"]: r for r in lines.without_repeated_lines(frame).collect()}
     assert [got[d]["text"] for d in range(3)] == [texts[0], "\nNo. 2\n ", texts[2]]
     assert (got[1]["n_equal"], got[1]["n_near"]) == (2, 1)
+
+
+def test_same_word_pairs_in_other_numbers(spark):
+    rows = ["x x x x y y", "x x y y y y", "x x y y y y z", "p q r x y y"]
+    frame = spark.createDataFrame([(d, t, "", "", 0) for d, t in enumerate(rows)], SCHEMA)
+    got = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(frame).collect()}
+    assert got == {0: rows[0], 1: rows[1], 2: "", 3: rows[3]}
