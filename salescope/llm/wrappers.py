@@ -27,28 +27,39 @@ from salescope.session import run_dir
 from salescope.sources.tables import read_table
 
 TEXT = "#"
-_SKIPPED = "script|style|noscript|template|svg|math|iframe|object|head|title|textarea|select"
-_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+_SKIPPED = "script|style|noscript|template|svg|math|iframe|object|title|textarea|select"
+#: A head up to its end tag, or without one up to the first tag or text that belongs to the body.
+_HEAD = (r"<head\b[^>]*>(?:(?:[^<]++|<(?!body\b|/head\b))*+</head\s*>|(?:\s+|<!--.*?(?:-->|\Z)|<[!?][^>]*>|"
+         r"</?(?:meta|link|base)\b(?:(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*>)|"
+         + "|".join(rf"<{name}\b[^>]*>.*?(?:</{name}\s*>|\Z)" for name in ("title", "script", "style", "noscript", "template")) + ")*+)")
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|{_HEAD}|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
                     re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Tags within a line of text; they do not end a block.
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike "
               "strong sub sup time tt u var wbr".split())
 #: Tags that their next sibling or their parent's end may close.
 _OPEN_ENDED = set("p li dt dd tr td th thead tbody tfoot option colgroup col hr input link meta source area base embed param track".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _MAIN = {"article", "main"}
 _ASIDE = set("nav aside footer form button menu dialog".split())
-_ASIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|subscri\w+|"
-    r"shar(?:e|ing)|social|sidebar|menu|nav(?:bar|igation)?|breadcrumbs?|comments?|respond|replies|disqus\w*|related|recommended|footer|"
-    r"widget|pagination|toolbar|skip|complementary|search)(?:$|[\s_-])", re.I)
+#: Names of parts whose articles are readers' comments or teasers of other pages.
+_OTHERS = r"comments?|respond|replies|disqus\w*|related|recommended"
+_ASIDE_WORD = (
+    r"(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|subscri\w+|"
+    rf"shar(?:e|ing)|social|sidebar|menu|nav(?:bar|igation)?|breadcrumbs?|{_OTHERS}|footer|"
+    r"widget|pagination|toolbar|skip|complementary|search)")
+_ASIDE_NAME = re.compile(rf"(?:^|[\s_-]){_ASIDE_WORD}(?:$|[\s_-])", re.I)
+#: An aside by its whole name or with others' articles.  Any other name may be that of a layout around the main text, as "has-sidebar".
+_CLOSED_NAME = re.compile(rf"^\s*{_ASIDE_WORD}\s*$|(?:^|(?<!\bhas)(?<!\bwith)(?<!\bno)[\s_-])(?:{_OTHERS})(?:$|[\s_-])", re.I)
 #: Longest group of tags and texts that may repeat, and pages of a host that make a constant text part of its template.
 _LONGEST_UNIT, _ENOUGH_PAGES = 8, 3
 _SHAPES_AT_ONCE = 1000
 
 
 def stream(page: str) -> tuple[list[str], list[str]]:
-    """Block tags and text marks of a page in order, and its texts.  Tags keep names that tell asides."""
+    """Block tags and text marks of a page in order, and its texts.  Tags are marked ``!`` if their names
+    tell an aside, ``!!`` if it cannot be a layout around the main text."""
     tokens: list[str] = []
     texts: list[str] = []
     held: list[str] = []
@@ -67,7 +78,6 @@ def stream(page: str) -> tuple[list[str], list[str]]:
         name = (match[3] or "").lower()
         if not name:
             continue
-        names = "" if match[2] else " ".join(m.strip("\"'") for m in _NAMES.findall(match[4]))
         if name in _INLINE:
             held.append(" " if name == "br" else "")
             continue
@@ -76,7 +86,9 @@ def stream(page: str) -> tuple[list[str], list[str]]:
             if name not in _OPEN_ENDED:
                 tokens.append(f"</{name}>")
         else:
-            tokens.append(f"<{name}{'!' if _ASIDE_NAME.search(names) else ''}>")
+            names = [value.strip("\"'") for kind, value in _NAMES.findall(match[4]) if name not in _HEADINGS or kind.lower() != "id"]
+            mark = "" if not any(map(_ASIDE_NAME.search, names)) else "!!" if any(map(_CLOSED_NAME.search, names)) else "!"
+            tokens.append(f"<{name}{mark}>")
     held.append(page[at:])
     close()
     return tokens, texts
@@ -115,7 +127,10 @@ def fold(tokens: list[str]) -> tuple[tuple[str, ...], list[int]]:
 
 @functools.lru_cache(10_000)
 def slot_kinds(shape: tuple[str, ...]) -> tuple[str, ...]:
-    """For each text slot of a stream: ``main`` in an article, ``aside`` in a menu, form or notice, else ``open``."""
+    """For each text slot of a stream: ``main`` in an article, ``aside`` in a menu, form or notice, else ``open``.
+
+    Articles in a form or in a part named like an aside count if the page has no others, main elements always.
+    """
     stack: list[tuple[str, str]] = []
     kinds = []
     for token in shape:
@@ -128,15 +143,20 @@ def slot_kinds(shape: tuple[str, ...]) -> tuple[str, ...]:
                     pass
         elif token.startswith("<") and name not in _OPEN_ENDED:
             kind = stack[-1][1] if stack else "open"
-            if kind != "aside":
-                if name in _ASIDE or token.endswith("!>") and name not in ("body", "html") or name == "header" and kind == "open":
+            if name == "main":
+                kind = "main"
+            elif name == "article" and kind != "aside" and not token.endswith("!!>"):
+                kind = "inner" if kind in ("layout", "inner") else "main"
+            elif kind != "aside" and name not in ("body", "html"):
+                if name in _ASIDE - {"form"} or token.endswith("!!>") or name == "header" and kind in ("open", "layout"):
                     kind = "aside"
-                elif name in _MAIN:
-                    kind = "main"
+                elif name == "form" or token.endswith("!>"):
+                    kind = "layout" if kind in ("open", "layout") else "aside"
             stack.append((name, kind))
         elif token.endswith("!>"):
             stack.append((name, "aside")) if name in ("li", "tr", "td") else None
-    return tuple(kinds)
+    inner = "aside" if "main" in kinds else "main"
+    return tuple({"inner": inner, "layout": "aside"}.get(kind, kind) for kind in kinds)
 
 
 def infer(shapes: list[tuple[str, ...]]) -> tuple[list[tuple[str, bool]], list[list[int]]]:

@@ -50,3 +50,26 @@ def test_given_pages(spark, data_root):
         article = re.search(r"<article>(.*?)(</article>|\Z)", r["html"], re.S)[1]
         blocks = [" ".join(unescape(re.sub("<[^>]*>", " ", b)).split()) for b in re.split(r"</?(?:p|h1)>", article)]
         assert got[r["page_id"]] == "\n".join(b for b in blocks if b)
+
+
+def test_main_text_in_a_layout_named_like_an_aside(spark):
+    cases = {
+        '<div class="content has-sidebar"><article><p>text</p></article></div>': "text",
+        '<div class="page menu-open"><p>by</p><main class="with-banner"><p>text</p></main></div>': "text",
+        '<form id="page-search"><div><article class="post has-comments"><p>text</p></article></div></form>': "text",
+        '<article><h2 id="related-work">Related work</h2><p>text</p></article>': "Related work\ntext",
+        '<article><p>text</p></article><div class="page-sidebar"><article><p>teaser</p></article></div>': "text",
+        '<div><p>text</p></div><div id="comments" class="comments-area"><article><p>first!</p></article></div>': "text",
+        '<div><p>text</p></div><div class="sidebar"><article><p>teaser</p></article></div>': "text",
+        '<article><p>text</p><div class="social-links"><p>share</p></div><form><p>mail</p></form></article>': "text",
+    }
+    got = texts(spark, [(f"http://{n}/", page) for n, page in enumerate(cases)])
+    assert got == dict(enumerate(cases.values()))
+
+
+def test_head_without_end_tag(spark):
+    head = '<html><head><meta content="a > b"><title>T</title><script>"<div>"</script><!-- <p> -->\n'
+    cases = [head + "<body><p>text</p>", head + "<p>text</p>", head + "text", head + "</head><body><p>text</p>",
+             head + "stray <x-meta>stray</x-meta></head><body><p>text</p>", "<header><p>Site</p></header><p>text</p>"]
+    got = texts(spark, [(f"http://{n}/", page) for n, page in enumerate(cases)])
+    assert got == dict.fromkeys(range(len(cases)), "text")
