@@ -52,7 +52,7 @@ _ASIDE_WORD = (
 _ASIDE_NAME = re.compile(rf"(?:^|[\s_-]){_ASIDE_WORD}(?:$|[\s_-])", re.I)
 #: An aside by its whole name or with others' articles.  Any other name may be that of a layout around the main text, as "has-sidebar".
 _CLOSED_NAME = re.compile(rf"^\s*{_ASIDE_WORD}\s*$|(?:^|(?<!\bhas)(?<!\bwith)(?<!\bno)[\s_-])(?:{_OTHERS})(?:$|[\s_-])", re.I)
-#: Longest group of tags and texts that may repeat, and pages of a host that make a constant text part of its template.
+#: Longest group of tags and texts that may repeat, and different pages of a host that make a constant text part of its template.
 _LONGEST_UNIT, _ENOUGH_PAGES = 8, 3
 _SHAPES_AT_ONCE = 1000
 
@@ -194,7 +194,7 @@ def expression(wrapper: list[tuple[str, bool]]) -> str:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """``pages (page_id, url, html)`` as host, stream shape, texts, their slots, and a hash of each slot's text."""
+    """``pages (page_id, url, html)`` as host, stream shape, texts, their slots, and hashes of each slot's text and of all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,28 +206,34 @@ def _parsed(pages: DataFrame) -> DataFrame:
                     first = {}
                     for text, slot in zip(texts, slots):  # a slot with several texts varies
                         first[slot] = None if slot in first else xxhash.xxh64_intdigest(text) >> 1
-                    rows.append((" ".join(shape), texts, slots, [first[s] or 0 for s in sorted(first)]))
+                    rows.append((" ".join(shape), texts, slots, [first[s] or 0 for s in sorted(first)],
+                                 xxhash.xxh64_intdigest("\n".join(texts)) >> 1))
                 columns = zip(*rows)
-                kinds = (pa.string(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.int64()))
+                kinds = (pa.string(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                                                 ["page_id", "url", "shape", "texts", "slots", "marks"])
+                                                 ["page_id", "url", "shape", "texts", "slots", "marks", "content"])
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1), F.lit("")))
     return pages.select("page_id", "url", "html").mapInArrow(
-        run, "page_id bigint, url string, shape string, texts array<string>, slots array<int>, marks array<bigint>").withColumn("host", host)
+        run, "page_id bigint, url string, shape string, texts array<string>, slots array<int>, marks array<bigint>, content bigint").withColumn("host", host)
 
 
 def host_wrappers(parsed: DataFrame) -> DataFrame:
     """For each host and page shape: the host's wrapper, and which of the shape's text slots hold main text.
 
     Pages are first reduced to distinct shapes with each slot's lowest and highest text hash, so a host with
-    most of the pages costs no more than another.  A host with very many shapes is aligned in parts.
+    most of the pages costs no more than another.  Copies of a page count once, since they cannot tell its
+    own text from the template.  A host with very many shapes is aligned in parts.
     """
-    marks = parsed.select("host", "shape", F.posexplode_outer("marks").alias("slot", "mark"))
-    slots = marks.groupBy("host", "shape", "slot").agg(F.min("mark").alias("low"), F.max("mark").alias("high"), F.count("*").alias("pages"))
+    different = parsed.groupBy("host", "shape", "content").agg(F.first("marks").alias("marks"))
+    marks = different.select("host", "shape", "content", F.posexplode_outer("marks").alias("slot", "mark"))
+    slots = marks.groupBy("host", "shape", "slot").agg(
+        F.min("mark").alias("low"), F.max("mark").alias("high"), F.count("*").alias("pages"),
+        F.min("content").alias("one"), F.max("content").alias("other"))
     shapes = slots.groupBy("host", "shape").agg(
-        F.max("pages").alias("pages"), F.sort_array(F.collect_list(F.struct("slot", "low", "high"))).alias("marks"))
-    shapes = shapes.select("host", "shape", "pages", "marks.low", "marks.high")
+        F.max("pages").alias("pages"), F.min("one").alias("one"), F.max("other").alias("other"),
+        F.sort_array(F.collect_list(F.struct("slot", "low", "high"))).alias("marks"))
+    shapes = shapes.select("host", "shape", "pages", "one", "other", "marks.low", "marks.high")
     parts = shapes.groupBy(F.col("host").alias("_host")).agg(F.ceil(F.count("*") / _SHAPES_AT_ONCE).alias("_parts"))
     dealt = shapes.join(parts, shapes["host"] == parts["_host"]).withColumn("part", F.pmod(F.xxhash64("shape"), "_parts")).drop("_host", "_parts")
 
@@ -236,12 +242,15 @@ def host_wrappers(parsed: DataFrame) -> DataFrame:
         shapes = [tuple(s.split(" ")) if s else () for s in rows["shape"]]
         wrapper, places = infer(shapes)
         low, high = np.full(len(wrapper), np.iinfo(np.int64).max), np.zeros(len(wrapper), np.int64)
-        pages = np.zeros(len(wrapper), np.int64)
-        for own, a, b, count in zip(places, rows["low"], rows["high"], rows["pages"]):
+        enough = np.zeros(len(wrapper), bool)
+        contents: list[set[int]] = [set() for _ in wrapper]  # shapes may share pages' texts; two hashes are all of a shape with less than three
+        for own, a, b, count, one, other in zip(places, rows["low"], rows["high"], rows["pages"], rows["one"], rows["other"]):
             if own:
-                pages[own] += count
+                enough[own] |= count >= _ENOUGH_PAGES
                 low[own], high[own] = np.minimum(low[own], a), np.maximum(high[own], b)
-        constant = (low == high) & (low > 0) & (pages >= _ENOUGH_PAGES)
+                for place in own:
+                    contents[place] |= {one, other}
+        constant = (low == high) & (low > 0) & (enough | np.array([len(c) >= _ENOUGH_PAGES for c in contents], bool))
         main = []
         for shape, own in zip(shapes, places):
             kinds = slot_kinds(shape)

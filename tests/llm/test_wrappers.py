@@ -73,3 +73,14 @@ def test_head_without_end_tag(spark):
              head + "stray <x-meta>stray</x-meta></head><body><p>text</p>", "<header><p>Site</p></header><p>text</p>"]
     got = texts(spark, [(f"http://{n}/", page) for n, page in enumerate(cases)])
     assert got == dict.fromkeys(range(len(cases)), "text")
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<h1>Title</h1><div><p>Only paragraph</p></div>"
+    pages = [("http://a/%d" % n, page) for n in range(4)] + [("http://a/print", page.replace("div", "section"))]
+    pages += [("http://b/%d" % n, "<h1>Copied</h1><p>same</p><table><tr><td>own block</table>") for n in range(4)]
+    pages += [("http://b/x%d" % n, f"<h1>Other {n}</h1><p>same</p>") for n in range(4)]
+    got = texts(spark, pages)
+    assert {got[n] for n in range(5)} == {"Title\nOnly paragraph"}
+    assert {got[n] for n in range(5, 9)} == {"Copied\nown block"}
+    assert [got[n] for n in range(9, 13)] == [f"Other {n}" for n in range(4)]
