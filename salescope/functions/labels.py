@@ -20,6 +20,10 @@ GENDER_LABELS = {0: "Masculino", 1: "Femenino"}
 # Yes/no flags (newsletter, voucher): 1 is yes, every other value (null included) is no.
 FLAG_LABELS = {0: "No", 1: "Si"}
 
+# Labels of the payment and channel codes that deliveries carry.
+PAYMENT_LABELS = {0: "Efectivo", 1: "Tarjeta de Credito", 2: "Tarjeta de Debito"}
+CHANNEL_LABELS = {0: "Tienda Fisica", 1: "Navegador 1", 2: "Navegador 2", 3: "Navegador 3", 4: "Navegador 4"}
+
 # Inclusive ten-year age bands with their sort ordinal; any other age, null included,
 # falls into the open band.
 AGE_BANDS = ((18, 27, "18-27", 1), (28, 37, "28-37", 2), (38, 47, "38-47", 3),
@@ -35,6 +39,15 @@ ALLOWED_CODES = {
     "voucher": (0, 1),
 }
 
+# Labels of the coded staging columns.
+CODE_LABELS = {
+    "gender": GENDER_LABELS,
+    "payment_id": PAYMENT_LABELS,
+    "channel_id": CHANNEL_LABELS,
+    "newsletter": FLAG_LABELS,
+    "voucher": FLAG_LABELS,
+}
+
 # Groups of the cash-against-card comparison.
 CASH_GROUP = "Efectivo (contra entrega)"
 CARD_GROUP = "Tarjeta (credito o debito)"

@@ -1,10 +1,11 @@
 """Join helpers that keep big tables from moving.
 
 Broadcasting a side avoids shuffling the other side at all, but it is only safe for a
-side whose size is known to be small.  :func:`bounded_broadcast` proves the bound with a
-cheap ``limit(n + 1).count()`` before adding the hint; beyond the bound the DataFrame is
-returned unchanged, so Catalyst plans a shuffle join and AQE can still split skewed
-partitions at run time.
+side whose size is known to be small.  Spark knows the size of stored tables and broadcasts
+small ones without being told.  For sides it cannot judge, :func:`bounded_broadcast` proves
+the bound with a cheap ``limit(n + 1).count()`` before adding the hint; beyond the bound the
+DataFrame is returned unchanged, so Catalyst plans a shuffle join and AQE can still split
+skewed partitions at run time.
 """
 
 from __future__ import annotations
@@ -36,42 +37,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with a side expected to be small, broadcasting it only if it is."""
-    return big.join(bounded_broadcast(small, max_rows), on, how)
-
-
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
-    """Keys of ``df`` holding at least ``min_share`` of its rows.
-
-    Counting is combined map-side, so a hot key costs one row per task before the
-    shuffle.  At most ``1 / min_share`` keys can qualify, which bounds the result.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.select(F.sum("_n")).scalar()
-    return counts.where(F.col("_n") >= total * F.lit(min_share)).select(key)
-
-
-def skew_safe_join(big: DataFrame, dim: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
-    """Inner equi-join of a large table with a dimension keyed by ``key``, safe when a few
-    keys carry a large share of ``big``.
-
-    Rows of hot keys (see :func:`hot_keys`) are joined with a broadcast of just those
-    dimension rows, so they never move; all other rows take an ordinary shuffle join, in
-    which no key holds more than ``min_share`` of the rows.
-    """
-    hot = F.broadcast(hot_keys(big, key, min_share).withColumn("_hot", F.lit(True)))
-    flagged = big.join(hot, key, "left")
-    hot_rows = flagged.where(F.col("_hot")).drop("_hot")
-    cold_rows = flagged.where(F.col("_hot").isNull()).drop("_hot")
-    hot_dim = dim.join(hot.drop("_hot"), key, "left_semi")
-    return hot_rows.join(F.broadcast(hot_dim), key).unionByName(cold_rows.join(dim, key))
-
-
 def keep_known(df: DataFrame, catalogue: DataFrame, column: str) -> DataFrame:
     """Rows of ``df`` whose ``column`` exists in ``catalogue`` as it is when the query runs.
 
-    A small catalogue is broadcast, so the rows of ``df`` do not move.
+    Spark broadcasts a catalogue whose files are small, so the rows of ``df`` do not move.
     """
-    return df.join(bounded_broadcast(catalogue.select(column)), column, "left_semi")
+    return df.join(catalogue.select(column), column, "left_semi")

@@ -5,13 +5,13 @@ Purchases are by far the largest table and one customer (the shared walk-in acco
 can carry a large share of them, so:
 
 * payment and channel existence is checked by semi joins with the small catalogues, which
-  are broadcast after a size check, so purchases are not shuffled;
+  Spark broadcasts by the size of their files, so purchases are not shuffled;
 * questions that aggregate first reduce purchases map-side to one row per customer and
   grouping key (:func:`customer_rollup`) and only then join the customer dimension, whose
   key is unique, so the hot customer collapses to a handful of rows before any shuffle;
 * only questions that must return one row per purchase build the full view
-  (:func:`sales_view`); its customer join sends the purchases of hot customers through a
-  broadcast of their few customer rows and shuffles only the rest.
+  (:func:`sales_view`); purchases are read once and joined by a shuffle, in which adaptive
+  execution deals a hot customer's purchases out to several tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions import labels as L
-from salescope.operators.joins import bounded_broadcast, keep_known, skew_safe_join
+from salescope.operators.joins import keep_known
 from salescope.sources.tables import Star
 
 #: Column of a pre-aggregated purchase table holding how many purchases each row stands for.
@@ -78,10 +78,8 @@ def sales_cube(star: Star) -> DataFrame:
 
 def sales_view(star: Star) -> DataFrame:
     """One wide row per sales-set purchase with labels and calendar columns."""
-    rows = skew_safe_join(star.purchases
-                          .join(bounded_broadcast(star.payments), "payment_id")
-                          .join(bounded_broadcast(star.channels), "channel_id"),
-                          star.shopper, "customer_id")
+    rows = (star.purchases.join(star.payments, "payment_id").join(star.channels, "channel_id")
+            .join(star.shopper, "customer_id"))
     return with_labels(with_calendar(rows)).select(*SALES_VIEW_COLUMNS)
 
 

@@ -8,10 +8,10 @@ millions of values.  Here the work is spread out instead:
 2. one small job fetches each key's value count, distinct count and approximate bucket
    boundaries (a bounded result: ``buckets`` values per key), from which the wanted ranks
    are computed exactly on the driver;
-3. a key with few distinct values (a checked bound) is ranked by one running sum in one
-   partition; a larger key is cut into value ranges, whose first ranks come from a table
-   of keys x buckets rows, and each range is ranked in its own task;
-4. only the rows holding a wanted rank are kept, a handful per key.
+3. the range in which a wanted rank lies is cut at approximate boundaries, the values in
+   each part are counted exactly, and the part that holds the rank is cut again, until few
+   distinct values are left in it;
+4. only those values are put in order, and the rows holding a wanted rank are kept, a handful per key.
 
 The quantile of probability ``q`` over ``n`` values is taken at zero-based rank
 ``h = (n - 1) * q``: ``v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)])``, the
@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 VALUE_TYPE = "decimal(18,3)"
+#: Most distinct values that one task puts in order.
+SMALL_RANGE = 100_000
 
 
 def to_long(df: DataFrame, columns, key: str = "variable", value: str = "value",
@@ -81,53 +83,86 @@ def counts_info(counts: DataFrame, key: str = "variable", value: str = "value",
         F.percentile_approx(value, cuts, 10 * buckets).alias("bounds")).collect()
 
 
+def _bounds_of(counts: DataFrame, value: str, inside: Column, buckets: int) -> list:
+    """Approximate boundaries that cut the distinct values of a range into parts of about equal size."""
+    cuts = [i / buckets for i in range(1, buckets)]
+    return counts.where(inside).agg(F.percentile_approx(value, cuts, 10 * buckets)).first()[0] or []
+
+
+def narrowed(counts: DataFrame, info, ranks: dict, key: str = "variable", value: str = "value",
+             buckets: int = 64, small: int = SMALL_RANGE) -> list[tuple]:
+    """``(key, low, high, before)`` value ranges that hold the wanted zero-based ``ranks`` of each key.
+
+    ``before`` counts the values below the range.  A range has at most ``small`` distinct values,
+    whatever the size of the data: it is cut until it has.
+    """
+    done: list[tuple] = []
+    waiting = [(r, r["min"], r["max"], 0, r["distinct"], r["bounds"], ranks[r[key]]) for r in info if ranks.get(r[key])]
+    while waiting:
+        row, low, high, before, distinct, bounds, wanted = waiting.pop()
+        if distinct <= small:
+            done.append((row[key], low, high, before))
+            continue
+        inside = (F.col(key) == F.lit(row[key])) & F.col(value).between(F.lit(low), F.lit(high))
+        bounds = bounds if bounds is not None else _bounds_of(counts, value, inside, buckets)
+        edges = F.array(*[F.lit(b) for b in sorted(set(bounds))]).cast(f"array<{counts.schema[value].dataType.simpleString()}>")
+        parts = counts.where(inside).groupBy(_bucket_of(F.col(value), edges).alias("bucket")).agg(
+            F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("distinct"), F.min(value).alias("low"),
+            F.max(value).alias("high")).orderBy("bucket").collect()
+        if len(parts) == 1:  # one value, or no boundary inside
+            done.append((row[key], low, high, before))
+            continue
+        for part in parts:
+            own = [r for r in wanted if before <= r < before + part["n"]]
+            if own:
+                waiting.append((row, part["low"], part["high"], before, part["distinct"], None, own))
+            before += part["n"]
+    return done
+
+
+def _ranked(counts: DataFrame, cells: list[tuple], key: str, value: str) -> DataFrame:
+    """The values in the ranges ``cells`` with the zero-based ranks that they take, from ``start_rank`` to before ``end_rank``."""
+    cell, first = F.lit(None).cast("int"), F.lit(None).cast("long")
+    for number, (name, low, high, before) in enumerate(cells):
+        inside = (F.col(key) == F.lit(name)) & F.col(value).between(F.lit(low), F.lit(high))
+        cell, first = F.when(inside, F.lit(number)).otherwise(cell), F.when(inside, F.lit(before)).otherwise(first)
+    inside = counts.withColumns({"cell": cell, "first_rank": first}).where(F.col("cell").isNotNull())
+    end = F.col("first_rank") + F.sum("cnt").over(Window.partitionBy("cell").orderBy(value))
+    return inside.withColumn("end_rank", end).withColumn("start_rank", F.col("end_rank") - F.col("cnt"))
+
+
+def values_at_ranks(counts: DataFrame, ranks_of, key: str = "variable", value: str = "value", buckets: int = 64) -> dict:
+    """For each key, its values at the zero-based ranks that ``ranks_of(n)`` names for ``n`` values, in that order."""
+    info = counts_info(counts, key, value, buckets)
+    ranks = {r[key]: ranks_of(r["n"]) for r in info}
+    if not info:
+        return {}
+    ranked = _ranked(counts, narrowed(counts, info, ranks, key, value, buckets), key, value)
+    wanted = F.create_map(*[x for k, rs in ranks.items() for x in (F.lit(k), F.array(*[F.lit(r).cast("long") for r in rs]))])
+    hits = ranked.select(key, value, F.explode(F.filter(
+        F.element_at(wanted, F.col(key)), lambda r: (r >= F.col("start_rank")) & (r < F.col("end_rank")))).alias("rank"))
+    found = {(r[key], r["rank"]): r[value] for r in hits.collect()}
+    return {k: [found[k, r] for r in rs] for k, rs in ranks.items()}
+
+
 def exact_quantiles(counts: DataFrame, probabilities, key: str = "variable",
-                    value: str = "value", buckets: int = 64,
-                    single_pass_limit: int = 200_000, info: list | None = None) -> DataFrame:
+                    value: str = "value", buckets: int = 64, info: list | None = None,
+                    small: int = SMALL_RANGE) -> DataFrame:
     """``(key, prob, quantile)`` for every key of ``counts`` and each probability.
 
-    ``counts`` is the output of :func:`value_counts`; ``info`` is its
-    :func:`counts_info`, fetched here when not given (the number of values, of distinct
-    values and approximate bucket boundaries, at most ``buckets`` values per key).  Keys with at most
-    ``single_pass_limit`` distinct values are ranked in one window partition each; larger
-    keys are cut into value ranges whose first ranks come from a table of keys x buckets
-    rows, so no task holds more than a bucket.  ``quantile`` is exact (decimal).
+    ``counts`` is the output of :func:`value_counts`; ``info`` is its :func:`counts_info`,
+    fetched here when not given.  ``quantile`` is exact (decimal).
     """
     probs = [float(p) for p in probabilities]
     if info is None:
         info = counts_info(counts, key, value, buckets)
-    value_type = counts.schema[value].dataType.simpleString()
-    array_type = f"array<{value_type}>"
     out_schema = f"{key} {counts.schema[key].dataType.simpleString()}, prob double, quantile decimal(38,9)"
     if not info:
         return counts.sparkSession.createDataFrame([], out_schema)
-
-    # Boundaries only for keys too large to rank in one partition; fetched once and used as
-    # literals so that every recomputation assigns the same buckets.
-    large = {r[key]: sorted(set(r["bounds"] or [])) for r in info if r["distinct"] > single_pass_limit}
-    if large:
-        bound_map = F.create_map(*[x for k, vs in large.items()
-                                   for x in (F.lit(k), F.array(*[F.lit(v) for v in vs]).cast(array_type))])
-        bucket = F.coalesce(_bucket_of(F.col(value), F.element_at(bound_map, F.col(key))), F.lit(0))
-    else:
-        bucket = F.lit(0)
-    with_bucket = counts.withColumn("bucket", bucket)
-    if large:
-        totals = with_bucket.groupBy(key, "bucket").agg(F.sum("cnt").alias("bucket_rows"))
-        # keys x buckets rows: small by construction.
-        offsets = totals.select(key, "bucket", (F.sum("bucket_rows").over(
-            Window.partitionBy(key).orderBy("bucket")) - F.col("bucket_rows")).alias("first_rank"))
-        with_bucket = with_bucket.join(F.broadcast(offsets), [key, "bucket"])
-    else:
-        with_bucket = with_bucket.withColumn("first_rank", F.lit(0).cast("long"))
-
     targets = {r[key]: _targets(r["n"], probs) for r in info}
-    wanted = F.create_map(*[x for k, ts in targets.items()
-                            for x in (F.lit(k), F.array(*[F.lit(r) for t in ts for r in (t[1], t[2])]))])
-    in_bucket = Window.partitionBy(key, "bucket").orderBy(value)
-    ranked = (with_bucket
-              .withColumn("end_rank", F.col("first_rank") + F.sum("cnt").over(in_bucket))
-              .withColumn("start_rank", F.col("end_rank") - F.col("cnt")))
+    ranks = {k: sorted({r for t in ts for r in (t[1], t[2])}) for k, ts in targets.items()}
+    wanted = F.create_map(*[x for k, rs in ranks.items() for x in (F.lit(k), F.array(*[F.lit(r) for r in rs]))])
+    ranked = _ranked(counts, narrowed(counts, info, ranks, key, value, buckets, small), key, value)
     hits = (ranked
             .select(key, value, F.explode(F.filter(F.element_at(wanted, F.col(key)),
                                                    lambda r: (r >= F.col("start_rank")) & (r < F.col("end_rank"))))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from salescope.operators.model import sales_cube
 from salescope.plans import sales, staging
-from salescope.session import run_dir
+from salescope.session import job_root
 from salescope.sources import snapshot
 from salescope.sources.tables import Star
 
@@ -108,11 +108,11 @@ def run_questions(spark: SparkSession, star: Star, root: str, charts: bool = Fal
 def analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Answer every fixed analysis question over the star of ``folder``; each answer is
     stored as its own table.  Returns the index: question, rows and table path."""
-    _, index = run_questions(spark, Star.read(spark, folder), run_dir(spark, "analysis_run"))
+    _, index = run_questions(spark, Star.read(spark, folder), job_root(spark, "analysis_run", folder))
     return index
 
 
 def chart_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Write the data behind the eight standard charts; returns the index of tables."""
-    _, index = run_questions(spark, Star.read(spark, folder), run_dir(spark, "chart_datasets"), charts=True)
+    _, index = run_questions(spark, Star.read(spark, folder), job_root(spark, "chart_datasets", folder), charts=True)
     return index

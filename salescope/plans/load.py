@@ -18,21 +18,23 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators.joins import bounded_broadcast
 from salescope.operators.keys import stable_row_ids, with_source_position
 from salescope.plans.staging import check_rules, control_totals_of
 from salescope.schema import CUSTOMER_COLUMNS, PURCHASE_COLUMNS, PURCHASE_SCHEMA, STAGED_COLUMNS
-from salescope.session import run_dir
+from salescope.session import job_root
 from salescope.sources import snapshot
 from salescope.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
 
+#: Staging tables in the order in which they are loaded.
+STAGING_TABLES = ("accepted_staging", "staged_sale")
+
+
 class LoadRejected(RuntimeError):
     """The staging rows break table rules; nothing was written."""
 
@@ -41,8 +43,8 @@ class LoadRejected(RuntimeError):
         self.report = report
 
 
-def read_staged_with_position(spark: SparkSession, folder: str) -> DataFrame:
-    return with_source_position(spark.read.parquet(table_path(folder, "staged_sale")))
+def read_staged_with_position(spark: SparkSession, folder: str, table: str = "staged_sale") -> DataFrame:
+    return with_source_position(spark.read.parquet(table_path(folder, table)))
 
 
 def split_customers_of(staged: DataFrame) -> DataFrame:
@@ -72,12 +74,12 @@ def _row_rules() -> list[tuple[str, Column]]:
 def _with_catalogue_flags(staged: DataFrame, payments: DataFrame, channels: DataFrame) -> DataFrame:
     """Add ``_payment_known`` and ``_channel_known`` (true, or null when unknown).
 
-    Small catalogues are broadcast after a size check, so staging rows are not shuffled.
+    Small catalogues are broadcast, so staging rows are not shuffled.
     """
     out = staged
     for catalogue, column, flag in ((payments, "payment_id", "_payment_known"),
                                     (channels, "channel_id", "_channel_known")):
-        out = out.join(bounded_broadcast(catalogue.select(column, F.lit(True).alias(flag))), column, "left")
+        out = out.join(catalogue.select(column, F.lit(True).alias(flag)), column, "left")
     return out
 
 
@@ -139,17 +141,20 @@ def _empty_purchases(spark: SparkSession) -> DataFrame:
 
 
 def load_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the staging rows of ``folder`` all or nothing; return the written purchases,
-    or no rows when the load was rejected (the report is logged)."""
-    star_root = run_dir(spark, "load_star")
-    try:
-        snap = run_load_star(spark, read_staged_with_position(spark, folder),
-                             read_table(spark, folder, "payment_method"),
-                             read_table(spark, folder, "sales_channel"), star_root)
-    except LoadRejected as rejected:
-        log.warning("load rejected, nothing published: %s", rejected.report)
-        return _empty_purchases(spark)
-    return spark.read.schema(PURCHASE_SCHEMA).parquet(f"{snap}/shop_purchase")
+    """Load the staging tables of ``folder`` one after the other, each all or nothing.
+
+    An accepted load replaces the current star; a rejected one leaves it as it was, and its report is
+    logged.  Returns the purchases of the star that is current in the end, if any.
+    """
+    root = job_root(spark, "load_star", folder)
+    payments, channels = (read_table(spark, folder, name) for name in ("payment_method", "sales_channel"))
+    for table in STAGING_TABLES:
+        try:
+            run_load_star(spark, read_staged_with_position(spark, folder, table), payments, channels, root)
+        except LoadRejected as rejected:
+            log.warning("load of %s rejected, the star stays as it was: %s", table, rejected.report)
+    current = snapshot.current_snapshot(spark, root)
+    return spark.read.schema(PURCHASE_SCHEMA).parquet(f"{current}/shop_purchase") if current else _empty_purchases(spark)
 
 
 def run_load_with_rejects(spark: SparkSession, staged_with_position: DataFrame, payments: DataFrame,
@@ -158,30 +163,23 @@ def run_load_with_rejects(spark: SparkSession, staged_with_position: DataFrame,
 
     Among passing rows, a customer id whose rows disagree in any customer column is
     rejected with all its rows (``key:customer_conflict``).  Conflicting ids are found on
-    the distinct customer tuples (reduced map-side) and removed with a broadcast anti
-    join when their number allows, so the staging rows are not shuffled for it.
+    the distinct customer tuples (reduced map-side) and removed with an anti join, which
+    broadcasts them when their number allows.
     """
-    # Read by four writes below; kept for the duration of the job (lost blocks are
-    # recomputed from the staging files).
-    checked = broken_rules(staged_with_position, payments, channels).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _write_with_rejects(spark, checked, payments, channels, root)
-    finally:
-        checked.unpersist()
-
-
-def _write_with_rejects(spark: SparkSession, checked: DataFrame, payments: DataFrame, channels: DataFrame,
-                        root: str) -> str:
+    snap = snapshot.new_snapshot(root)
+    # read by the writes below, so the rules are checked once
+    checked = spark.read.parquet(snapshot.write_table(
+        broken_rules(staged_with_position, payments, channels), snap, "checked_rows"))
     passing = checked.where(F.size("broken") == 0)
     conflicts = (passing.select(*CUSTOMER_COLUMNS).distinct()
                  .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
                  .select("customer_id"))
-    conflicts = bounded_broadcast(conflicts)
+    # stored, so that Spark knows its size and broadcasts it if it is small
+    conflicts = spark.read.parquet(snapshot.write_table(conflicts, snap, "conflicting_customers"))
     accepted = passing.join(conflicts, "customer_id", "left_anti")
     refused = (checked.where(F.size("broken") > 0)
                .unionByName(passing.join(conflicts, "customer_id", "left_semi")
                             .withColumn("broken", F.array(F.lit("key:customer_conflict")))))
-    snap = snapshot.new_snapshot(root)
     snapshot.write_table(payments, snap, "payment_method")
     snapshot.write_table(channels, snap, "sales_channel")
     snapshot.write_table(accepted.select(*CUSTOMER_COLUMNS).distinct(), snap, "shopper")
@@ -196,7 +194,7 @@ def load_star_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
     snap = run_load_with_rejects(spark, read_staged_with_position(spark, folder),
                                  read_table(spark, folder, "payment_method"),
                                  read_table(spark, folder, "sales_channel"),
-                                 run_dir(spark, "load_star_with_rejects"))
+                                 job_root(spark, "load_star_with_rejects", folder))
     return spark.read.schema(PURCHASE_SCHEMA).parquet(f"{snap}/shop_purchase")
 
 
@@ -204,5 +202,5 @@ def write_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the staging rows as comma-separated text and read the export back."""
     from salescope.sources.csv_io import read_staged_csv, write_clean_csv_of
 
-    path = write_clean_csv_of(read_table(spark, folder, "staged_sale"), run_dir(spark, "clean_csv"))
+    path = write_clean_csv_of(read_table(spark, folder, "staged_sale"), job_root(spark, "clean_csv", folder))
     return read_staged_csv(spark, path)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +23,18 @@ from salescope.functions import labels as L
 from salescope.functions.extract_text import parse_date, parse_field
 from salescope.operators import profile
 from salescope.operators.partitioning import spread
+from salescope.plans.staging import domain_check_of, range_rules
 from salescope.schema import CODED_COLUMNS, NUMERIC_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA, STAGED_TYPES
-from salescope.session import run_dir
+from salescope.session import job_root
 from salescope.sources import snapshot
-from salescope.sources.extract import bind_fields, extract_lines, header_lines, text_column
+from salescope.sources.extract import bind_fields, extract_lines, stored_headers, text_column
 from salescope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 KEY_COLUMNS = ("file_name", "line_no")
+#: Tables of delivered lines, in the order of arrival.
+DELIVERIES = ("accepted_extract", "raw_extract")
 
 
 class GateFailed(RuntimeError):
@@ -47,7 +49,7 @@ def bound_lines(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines with their text fields bound by header name, spread over the cluster.
 
     Headers come from the input as read; only the data lines are spread."""
-    return bind_fields(extract_lines(spread(raw), header_lines(raw) if headers is None else headers))
+    return bind_fields(extract_lines(spread(raw), stored_headers(raw) if headers is None else headers))
 
 
 def read_raw_sales_of(raw: DataFrame) -> DataFrame:
@@ -120,7 +122,7 @@ def typed_lines(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame:
 
 def _gate_report(typed: DataFrame) -> dict:
     """Counts of lines that stop the strict job: bad field count, untypable values, null
-    or out-of-domain codes."""
+    or out-of-domain codes; ``invalid_codes`` lists the latter by column."""
     untypable = F.exists("reasons", lambda r: r.startswith("type:"))
     bad_code = F.lit(False)
     for c in CODED_COLUMNS:
@@ -129,8 +131,11 @@ def _gate_report(typed: DataFrame) -> dict:
         F.count_if(F.array_contains("reasons", "fields")).alias("bad_field_count"),
         F.count_if(untypable).alias("untypable"),
         F.count_if(~F.array_contains("reasons", "fields") & F.coalesce(bad_code, F.lit(True))).alias("bad_codes"),
-    ).collect()[0]
-    return row.asDict()
+        # codes are smallint, so these sets have a hard size bound
+        *[F.sort_array(F.collect_set(F.when(~_in_domain(c), F.col(c)))).alias(c) for c in CODED_COLUMNS],
+    ).first().asDict()
+    invalid = {c: codes for c in CODED_COLUMNS if (codes := row.pop(c))}
+    return {**row, "invalid_codes": invalid}
 
 
 PROFILE_TABLES = ("missing_values", "duplicate_summary", "domain_check", "range_check", "iqr_outliers",
@@ -138,22 +143,20 @@ PROFILE_TABLES = ("missing_values", "duplicate_summary", "domain_check", "range_
 
 
 def _profiles(clean: DataFrame) -> dict[str, DataFrame]:
-    from salescope.plans.staging import range_rules
-
     staged = clean.select(*STAGED_COLUMNS)
     ranges = profile.rule_counts(staged, range_rules()).select(
         "rule", "rows", F.when(F.col("rows") == 0, F.lit("OK")).otherwise(F.lit("REVISAR")).alias("status"))
-    codes = profile.code_frequencies(staged, CODED_COLUMNS)
-    domains = (codes.groupBy("column_name")
-               .agg(F.sort_array(F.collect_list("code")).alias("found")))
+    labels = clean.sparkSession.createDataFrame(
+        [(c, code, label) for c, known in L.CODE_LABELS.items() for code, label in known.items()],
+        "column_name string, code smallint, label string")
     return {
         "missing_values": profile.missing_values(staged, STAGED_COLUMNS),
         "duplicate_summary": profile.duplicate_summary(staged, "customer_id", STAGED_COLUMNS),
-        "domain_check": domains,
+        "domain_check": domain_check_of(staged),
         "range_check": ranges,
         "iqr_outliers": profile.iqr_outliers(staged, NUMERIC_COLUMNS),
         "describe_numeric": profile.describe_numeric(staged, NUMERIC_COLUMNS),
-        "category_frequencies": codes,
+        "category_frequencies": profile.code_frequencies(staged, CODED_COLUMNS, labels),
         "dataset_overview": profile.dataset_overview(staged, "purchase_date"),
     }
 
@@ -162,22 +165,19 @@ def run_prepare(spark: SparkSession, raw: DataFrame, out_root: str) -> str:
     """The strict preparation job.  Returns the published snapshot folder.
 
     Raises :class:`GateFailed` before any write when a line has a wrong field count, an
-    untypable value, or a null or out-of-domain code.
+    untypable value, or a null or out-of-domain code.  The lines are typed once for the gate
+    and again for the write, which needs no room on the executors.
     """
-    typed = typed_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report = _gate_report(typed)
-        if any(report.values()):
-            raise GateFailed(report)
-        snap = snapshot.new_snapshot(out_root)
-        clean_path = snapshot.write_table(typed.select(*KEY_COLUMNS, *STAGED_COLUMNS), snap, "staged_sale")
-        clean = spark.read.parquet(clean_path)
-        for name, table in _profiles(clean).items():
-            snapshot.write_table(table.coalesce(1), snap, f"profile_{name}")
-        snapshot.publish(spark, out_root, snap)
-        return snap
-    finally:
-        typed.unpersist()
+    typed = typed_lines(raw)
+    report = _gate_report(typed)
+    if any(report.values()):
+        raise GateFailed(report)
+    snap = snapshot.new_snapshot(out_root)
+    clean_path = snapshot.write_table(typed.select(*KEY_COLUMNS, *STAGED_COLUMNS), snap, "staged_sale")
+    for name, table in _profiles(spark.read.parquet(clean_path)).items():
+        snapshot.write_table(table.coalesce(1), snap, f"profile_{name}")
+    snapshot.publish(spark, out_root, snap)
+    return snap
 
 
 def _empty_prepared(spark: SparkSession) -> DataFrame:
@@ -187,42 +187,48 @@ def _empty_prepared(spark: SparkSession) -> DataFrame:
 
 
 def prepare_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the strict preparation job on the extract lines of ``folder``.
+    """Run the strict preparation job on the deliveries of ``folder``, one after the other.
 
-    Returns the clean staging rows as written, or no rows when the gate rejected the
-    extract (the gate report is logged and nothing is written).
+    An accepted delivery replaces the clean table.  One that the gate rejects leaves it as it
+    was; the reasons are logged.  Returns the clean table that is current in the end, without rows if
+    no delivery was ever accepted.
     """
-    raw = read_table(spark, folder, "raw_extract")
-    try:
-        snap = run_prepare(spark, raw, run_dir(spark, "prepare_sales"))
-    except GateFailed as failed:
-        log.warning("preparation stopped, nothing written: %s", failed.report)
-        return _empty_prepared(spark)
-    return spark.read.parquet(f"{snap}/staged_sale")
+    root = job_root(spark, "prepare_sales", folder)
+    for delivery in DELIVERIES:
+        try:
+            run_prepare(spark, read_table(spark, folder, delivery), root)
+        except GateFailed as failed:
+            log.warning("%s rejected, the clean table stays as it was: %s", delivery, failed.report)
+    current = snapshot.current_snapshot(spark, root)
+    return spark.read.parquet(f"{current}/staged_sale") if current else _empty_prepared(spark)
 
 
 def run_quarantine(spark: SparkSession, raw: DataFrame, out_root: str) -> str:
     """Type every line and write it once, split by ``valid``: ``lines/valid=true`` is the
     clean staging table and ``lines/valid=false`` the quarantine, whose rows keep their
     reasons and original text.  One pass over the input; published when complete."""
-    typed = typed_lines(raw)
-    text = F.when(~F.col("valid"), F.col("line")).alias("text")
-    rows = typed.select("line_id", *KEY_COLUMNS, *STAGED_COLUMNS, "reasons", text, "valid")
     snap = snapshot.new_snapshot(out_root)
-    snapshot.write_table(rows, snap, "lines", partition_by=("valid",))
+    write_typed_lines(raw, snap)
     snapshot.publish(spark, out_root, snap)
     return snap
 
 
+def write_typed_lines(raw: DataFrame, snap: str) -> None:
+    """Write the table ``lines`` of :func:`run_quarantine` into a snapshot folder."""
+    text = F.when(~F.col("valid"), F.col("line")).alias("text")
+    rows = typed_lines(raw).select("line_id", *KEY_COLUMNS, *STAGED_COLUMNS, "reasons", text, "valid")
+    snapshot.write_table(rows, snap, "lines", partition_by=("valid",))
+
+
 QUARANTINE_SCHEMA = ("line_id bigint, file_name string, line_no int, "
                      + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STAGED_SCHEMA.fields)
                      + ", reasons array<string>, text string, valid boolean")
 
 
-def clean_rows(spark: SparkSession, snap: str) -> DataFrame:
-    """The valid lines of a quarantine snapshot: the clean staging table."""
+def clean_rows(spark: SparkSession, snap: str, *others: str) -> DataFrame:
+    """The valid lines of a quarantine snapshot: the clean staging table, after columns ``others``."""
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{snap}/lines").where("valid").select(
-        *KEY_COLUMNS, *STAGED_COLUMNS)
+        *others, *KEY_COLUMNS, *STAGED_COLUMNS)
 
 
 def quarantined_rows(spark: SparkSession, snap: str) -> DataFrame:
@@ -240,5 +246,5 @@ def quarantine_result(spark: SparkSession, snap: str) -> DataFrame:
 def quarantine_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Type every extract line, keep the valid ones and record why the rest were rejected."""
     raw = read_table(spark, folder, "raw_extract")
-    snap = run_quarantine(spark, raw, run_dir(spark, "quarantine_extract"))
+    snap = run_quarantine(spark, raw, job_root(spark, "quarantine_extract", folder))
     return quarantine_result(spark, snap)

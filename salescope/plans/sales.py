@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from salescope.functions import labels as L
 from salescope.functions.numeric import exact_mean, pct, rounded_ratio, round_half_up
-from salescope.operators.joins import bounded_broadcast
 from salescope.operators.model import catalogued_purchases, customer_rollup
 from salescope.operators.stats import chi_square, dense_counts, linear_trend, pearson
 from salescope.sources.tables import Star
@@ -158,7 +157,7 @@ def _named(star: Star, code: str, catalogue: DataFrame, extra=()) -> DataFrame:
     """Sales per catalogue code with the catalogue columns attached."""
     r = customer_rollup(star, {code: F.col(code)})
     per_code = r.groupBy(code).agg(F.sum("purchases").alias("purchases"), F.sum("amount").alias("total"))
-    return per_code.join(bounded_broadcast(catalogue), code)
+    return per_code.join(catalogue, code)
 
 
 def _distribution(star: Star, code: str, name: str, catalogue: DataFrame) -> DataFrame:
@@ -417,8 +416,8 @@ def _sales_distributions(star: Star) -> DataFrame:
         F.sum("purchases").alias("purchases"), F.sum("amount").alias("total"),
         F.grouping("month").alias("_g_month"), F.grouping("payment_id").alias("_g_payment"))
     names = (per
-             .join(bounded_broadcast(star.payments.select("payment_id", "payment_name")), "payment_id", "left")
-             .join(bounded_broadcast(star.channels.select("channel_id", "channel_name")), "channel_id", "left"))
+             .join(star.payments.select("payment_id", "payment_name"), "payment_id", "left")
+             .join(star.channels.select("channel_id", "channel_name"), "channel_id", "left"))
     distribution = (F.when(F.col("_g_month") == 0, F.lit("month"))
                     .when(F.col("_g_payment") == 0, F.lit("payment")).otherwise(F.lit("channel")))
     category = (F.when(F.col("_g_month") == 0, F.col("month").cast("string"))
@@ -516,8 +515,8 @@ def chi_square_channel_payment(spark: SparkSession, folder: str) -> DataFrame:
     r = customer_rollup(star, {"payment_id": F.col("payment_id"), "channel_id": F.col("channel_id")},
                         amount=False)
     per = r.groupBy("payment_id", "channel_id").agg(F.sum("purchases").alias("n"))
-    counts = (per.join(bounded_broadcast(star.payments.select("payment_id", "payment_name")), "payment_id")
-              .join(bounded_broadcast(star.channels.select("channel_id", "channel_name")), "channel_id")
+    counts = (per.join(star.payments.select("payment_id", "payment_name"), "payment_id")
+              .join(star.channels.select("channel_id", "channel_name"), "channel_id")
               .groupBy("channel_name", "payment_name").agg(F.sum("n").alias("n")))
     return chi_square(counts, "channel_name", "payment_name")
 
@@ -525,7 +524,7 @@ def chi_square_channel_payment(spark: SparkSession, folder: str) -> DataFrame:
 def _gender_payment_counts(star: Star) -> DataFrame:
     """Observed (gender label, payment method) cells over the sales rows."""
     r = customer_rollup(star, {"payment_id": F.col("payment_id")}, ("gender",), amount=False)
-    return (r.join(bounded_broadcast(star.payments.select("payment_id", "payment_name")), "payment_id")
+    return (r.join(star.payments.select("payment_id", "payment_name"), "payment_id")
             .groupBy(L.gender_name("gender").alias("gender_name"), "payment_name")
             .agg(F.sum("purchases").alias("n")))
 
@@ -589,3 +588,10 @@ def association_report(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("age_spend").alias("test"), F.col("r").alias("statistic"),
         F.lit(None).cast("int").alias("dof"), "p", F.col("r").alias("effect"), "n", "significant")
     return gp.select(cols).unionByName(nv.select(cols)).unionByName(ages.select(cols))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """All sales reduced to one row per customer, date, payment method and channel."""
+    keys = {c: F.col(c) for c in ("purchase_date", "payment_id", "channel_id")}
+    cube = customer_rollup(Star.read(spark, folder), keys)
+    return cube.select("customer_id", *keys, "purchases", F.col("amount").cast("decimal(22,3)").alias("amount"))

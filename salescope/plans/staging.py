@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from salescope.functions import labels as L
 from salescope.functions.numeric import exact_mean, pct
 from salescope.operators import profile
-from salescope.operators.joins import bounded_broadcast
 from salescope.schema import CODED_COLUMNS, CUSTOMER_COLUMNS, NUMERIC_COLUMNS, STAGED_COLUMNS
 from salescope.sources.tables import Star, read_table
 
@@ -145,16 +144,20 @@ def _code_labels(star: Star) -> DataFrame:
 
 def category_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows per observed code of each coded column, with label and share."""
-    labels = bounded_broadcast(_code_labels(Star.read(spark, folder)))
+    labels = _code_labels(Star.read(spark, folder))
     return profile.code_frequencies(_staged(spark, folder), CODED_COLUMNS, labels)
 
 
 def domain_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Found, allowed and invalid codes of each coded staging column, and its nulls.
+    """Found, allowed and invalid codes of each coded staging column, and its nulls."""
+    return domain_check_of(_staged(spark, folder))
+
+
+def domain_check_of(s: DataFrame) -> DataFrame:
+    """:func:`domain_check` of any staging rows.
 
     Codes are ``smallint``, so a column's list of found codes has a hard size bound.
     """
-    s = _staged(spark, folder)
     long = s.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("smallint").alias("code")) for c in CODED_COLUMNS
     ])).alias("kv")).select("kv.*")
@@ -164,7 +167,7 @@ def domain_check(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.when(F.col("code").isNull(), F.col("rows")).otherwise(0)).alias("nulls"))
     schema = T.StructType([T.StructField("column_name", T.StringType()), T.StructField("_order", T.IntegerType()),
                            T.StructField("allowed", T.ArrayType(T.ShortType()))])
-    spec = spark.createDataFrame(
+    spec = s.sparkSession.createDataFrame(
         [(c, i, list(L.ALLOWED_CODES[c])) for i, c in enumerate(CODED_COLUMNS)], schema)
     joined = spec.join(F.broadcast(summary), "column_name", "left")
     found = F.coalesce(F.col("found"), F.array().cast("array<smallint>"))
@@ -235,7 +238,7 @@ def staged_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     parts = [one_pass.select("rule", "rows"), keyed]
     for code, cat in (("payment_id", star.payments), ("channel_id", star.channels)):
         per_code = s.where(F.col(code).isNotNull()).groupBy(code).agg(F.count(F.lit(1)).alias("n"))
-        unknown = per_code.join(bounded_broadcast(cat.select(code)), code, "left_anti")
+        unknown = per_code.join(cat.select(code), code, "left_anti")
         parts.append(unknown.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
                      .select(F.lit(f"catalogue\t{code}").alias("rule"), "rows"))
     out = parts[0]
@@ -252,23 +255,19 @@ def staged_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def orphan_rows_of(star: Star) -> DataFrame:
     """Purchases whose customer, payment method or channel has no parent row.
 
-    The distinct foreign keys are found first (reduced map-side), anti-joined with the
-    parent, and the few unmatched keys are joined back to the purchases, broadcast when
-    their number allows, so the purchase table itself is not shuffled.
+    Purchases are read once, and only their keys.  The catalogues are broadcast; the customer keys meet
+    in a shuffle join, in which adaptive execution splits the partition of a hot customer.
     """
-    parts = []
-    for label, key, parent in (("customer", "customer_id", star.shopper),
-                               ("payment", "payment_id", star.payments),
-                               ("channel", "channel_id", star.channels)):
-        keys = star.purchases.where(F.col(key).isNotNull()).select(key).distinct()
-        # Outer join and null test rather than an anti join, which the optimizer would
-        # push below the distinct and run on every purchase row.
-        known = parent.select(key, F.lit(True).alias("_known"))
-        missing = keys.join(known, key, "left").where(F.col("_known").isNull()).select(key)
-        parts.append(star.purchases.join(bounded_broadcast(missing), key, "left_semi")
-                     .select("purchase_id", F.lit(label).alias("foreign_key"),
-                             F.col(key).cast("long").alias("value")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    keys = (("customer", "customer_id", star.shopper), ("payment", "payment_id", star.payments),
+            ("channel", "channel_id", star.channels))
+    rows = star.purchases.select("purchase_id", *[key for _, key, _ in keys])
+    for label, key, parent in reversed(keys):
+        rows = rows.join(parent.select(key, F.lit(True).alias(f"_{label}")), key, "left")
+    broken = F.array_compact(F.array(*[
+        F.when(F.col(key).isNotNull() & F.col(f"_{label}").isNull(),
+               F.struct(F.lit(label).alias("foreign_key"), F.col(key).cast("long").alias("value")))
+        for label, key, _ in keys]))
+    return rows.select("purchase_id", F.inline(broken))
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:

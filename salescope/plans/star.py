@@ -8,16 +8,17 @@ published only once complete, and a snapshot that is being read is never overwri
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.functions import labels as L
-from salescope.operators.joins import bounded_broadcast
 from salescope.operators.keys import with_positions
-from salescope.operators.model import SALES_VIEW_COLUMNS, sales_view as sales_view_of
+from salescope.operators.model import SALES_VIEW_COLUMNS, customer_rollup, sales_view as sales_view_of
 from salescope.schema import PURCHASE_COLUMNS, PURCHASE_SCHEMA
-from salescope.session import run_dir
+from salescope.session import job_root, run_dir
 from salescope.sources import snapshot
 from salescope.sources.tables import Star, read_table
 
@@ -62,23 +63,34 @@ def sales_page(spark: SparkSession, folder: str, limit: int = MAX_PAGE, offset:
     """Rows ``offset + 1 .. offset + limit`` of the ordered sales set, with the total row
     count and whether more rows follow.
 
-    The page is a top-k with offset: each partition keeps only its first
-    ``offset + limit`` rows, so the cost grows with the offset, not with the table.
+    A small job counts the sales of each date.  The counts give the total and the dates on
+    which the page lies, and only the purchases of those dates are joined and sorted.
     """
     if not isinstance(limit, int) or not 1 <= limit <= MAX_PAGE:
         raise ValueError(f"limit must be between 1 and {MAX_PAGE}")
     if not isinstance(offset, int) or offset < 0:
         raise ValueError("offset must not be negative")
-    view = sales_view_of(Star.read(spark, folder))
-    total = view.select(F.count(F.lit(1))).scalar()
-    page = view.select(*PAGE_COLUMNS).orderBy(*ORDER).offset(offset).limit(limit)
+    star = Star.read(spark, folder)
+    dates = customer_rollup(star, {"purchase_date": F.col("purchase_date")}, amount=False).groupBy("purchase_date").agg(
+        F.sum("purchases").alias("rows"))
+    # one row per date
+    before = F.sum("rows").over(Window.orderBy("purchase_date")) - F.col("rows")
+    index = dates.select("purchase_date", "rows", before.alias("before"))
+    shown = (F.col("before") < offset + limit) & (F.col("before") + F.col("rows") > offset)
+    total, first, days = index.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.min(F.when(shown, F.col("before"))),
+                                   F.collect_list(F.when(shown, F.struct("purchase_date")))).first()
+    on_page = F.lit(False)
+    for day in days:
+        on_page = on_page | F.col("purchase_date").eqNullSafe(F.lit(day[0]))
+    view = sales_view_of(replace(star, purchases=star.purchases.where(on_page)))
+    page = view.select(*PAGE_COLUMNS).orderBy(*ORDER).offset(offset - (first or 0) if days else 0).limit(limit)
     # The page holds at most ``limit`` rows.
     position = F.lit(offset) + F.row_number().over(Window.orderBy(*ORDER))
     returned = F.count(F.lit(1)).over(Window.partitionBy())
     return page.select(
         position.cast("long").alias("position"), *PAGE_COLUMNS,
-        total.alias("total_rows"),
-        (F.lit(offset) + returned < total).alias("has_more"))
+        F.lit(total).cast("long").alias("total_rows"),
+        (F.lit(offset) + returned < F.lit(total)).alias("has_more"))
 
 
 def export_json_to(star: Star, path: str) -> str:
@@ -104,7 +116,8 @@ def write_star_snapshot(spark: SparkSession, star: Star, root: str, name: str |
     snapshot.write_table(star.payments, snap, "payment_method")
     snapshot.write_table(star.channels, snap, "sales_channel")
     snapshot.write_table(star.shopper, snap, "shopper")
-    purchases = star.purchases.withColumn("year_month", L.year_month("purchase_date"))
+    # a month's rows meet in as few tasks as their size asks for, so that each month gets few files
+    purchases = star.purchases.withColumn("year_month", L.year_month("purchase_date")).hint("rebalance", "year_month")
     snapshot.write_table(purchases, snap, "shop_purchase", partition_by=("year_month",))
     snapshot.publish(spark, root, snap)
     return snap
@@ -117,17 +130,17 @@ def read_snapshot_purchases(spark: SparkSession, snap: str) -> DataFrame:
 
 def write_star(spark: SparkSession, folder: str) -> DataFrame:
     """Write the star as a new snapshot and read the purchases back with ``year_month``."""
-    snap = write_star_snapshot(spark, Star.read(spark, folder), run_dir(spark, "write_star"))
+    snap = write_star_snapshot(spark, Star.read(spark, folder), job_root(spark, "write_star", folder))
     return read_snapshot_purchases(spark, snap)
 
 
 def cascade_delete_of(star: Star, requests: DataFrame) -> Star:
     """The star without the requested customers and all their purchases.
 
-    The erased set is small next to the purchases (one row per requested customer), so
-    it is broadcast after a size check and both anti joins leave the big tables in place.
+    The requests are a small table next to the purchases, so Spark broadcasts them and both
+    anti joins leave the big tables in place.
     """
-    erased = bounded_broadcast(requests.select("customer_id").where(F.col("customer_id").isNotNull()).distinct())
+    erased = requests.select("customer_id")
     return Star(shopper=star.shopper.join(erased, "customer_id", "left_anti"),
                 purchases=star.purchases.join(erased, "customer_id", "left_anti"),
                 payments=star.payments, channels=star.channels)
@@ -138,5 +151,5 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     purchase table."""
     star = Star.read(spark, folder)
     reduced = cascade_delete_of(star, read_table(spark, folder, "erasure_request"))
-    snap = write_star_snapshot(spark, reduced, run_dir(spark, "cascade_delete"))
+    snap = write_star_snapshot(spark, reduced, job_root(spark, "cascade_delete", folder))
     return read_snapshot_purchases(spark, snap).select(*PURCHASE_COLUMNS)

@@ -7,6 +7,7 @@ S3, ABFS, ...) so that any executor, and a restarted driver, can read what was w
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -67,6 +68,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def job_root(spark: SparkSession, job: str, folder: str) -> str:
+    """The fixed place of what ``job`` makes of the data in ``folder``, under :func:`shared_dir`.
+
+    Every run of the job publishes its snapshot there (:mod:`salescope.sources.snapshot`), so the
+    current one can always be found."""
+    folder = folder.rstrip("/")
+    return f"{shared_dir(spark)}/{job}/{folder.rsplit('/', 1)[-1]}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a folder to write to and return it."""
     folder = shared_dir(spark)

@@ -5,9 +5,9 @@ fields; the field order differs between files, so every data line is bound to th
 of its own file by name.  Lines are stored one per row (``line_id, file_name, line_no,
 text``), which lets Spark split even a single huge file across many tasks.
 
-The header table has one row per file.  It is broadcast when its size check passes, so
-the lines themselves are never shuffled; beyond the bound it becomes a shuffle join, in
-which AQE splits the partition of a file that holds a large share of all lines.
+The header table has one row per file.  It is stored once, so Spark knows its size and
+broadcasts it if it is small, and the lines themselves are not shuffled; a large one becomes
+a shuffle join, in which AQE splits the partition of a file that holds a large share of all lines.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.extract_text import clean_field, strip_one_cr
-from salescope.operators.joins import bounded_broadcast
 from salescope.schema import EXTRACT_HEADER
+from salescope.session import run_dir
 
 FIELD_COUNT = len(EXTRACT_HEADER)
 
@@ -41,6 +41,13 @@ def header_lines(raw: DataFrame) -> DataFrame:
             .withColumn("header_ok", ~F.exists("perm", lambda p: p < 0)))
 
 
+def stored_headers(raw: DataFrame) -> DataFrame:
+    """:func:`header_lines` of ``raw``, written to the shared work folder and read back."""
+    path = run_dir(raw.sparkSession, "extract_headers")
+    header_lines(raw).write.parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
 def extract_lines(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines with their file's header: every line except line 1 of its file and
     lines that are empty after dropping one trailing carriage return.
@@ -51,9 +58,9 @@ def extract_lines(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame
     """
     lines = raw.select("line_id", "file_name", "line_no", strip_one_cr(F.col("text")).alias("line"))
     if headers is None:
-        headers = header_lines(raw)
+        headers = stored_headers(raw)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    return (data.join(bounded_broadcast(headers.select("file_name", "perm", "header_ok")), "file_name", "left")
+    return (data.join(headers.select("file_name", "perm", "header_ok"), "file_name", "left")
             .withColumn("fields", F.split("line", ";", -1)))
 
 

@@ -2,9 +2,10 @@
 
 A snapshot is a new folder ``<root>/snapshots/<id>/<table>`` written once and never
 overwritten.  After all its tables are written (and any checks passed) the snapshot is
-published by appending one record to ``<root>/_published``; readers take the latest
-published snapshot.  A run that stops or fails before publishing leaves the previously
-published snapshot current, and nothing already written is ever deleted or rewritten.
+published by appending one record with the next version number to ``<root>/_published``;
+readers take the highest version.  A run that stops or fails before publishing leaves the
+previously published snapshot current, and nothing already written is ever deleted or
+rewritten.  One job at a time publishes under a root.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,10 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("published_at", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("version", T.LongType()),
 ])
+#: The latest record of the log comes last.
+_ORDER = ("version", "published_at", "snapshot")
 
 
 def new_snapshot(root: str, name: str | None = None) -> str:
@@ -45,22 +50,30 @@ def write_table(df: DataFrame, snapshot: str, table: str, partition_by=(), fmt:
     return path
 
 
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
+    """The log of what was published under ``root``, or None if nothing was."""
+    try:
+        return spark.read.schema(_LOG_SCHEMA).json(f"{root.rstrip('/')}/_published")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def publish(spark: SparkSession, root: str, snapshot: str, batch_id: int | None = None) -> None:
     """Make ``snapshot`` the current one (or the current output of stream batch
     ``batch_id``)."""
+    log = _log(spark, root)
+    version = ((log.agg(F.max("version")).first()[0] or 0) if log else 0) + 1
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    record = spark.createDataFrame([(snapshot.rsplit("/", 1)[-1], snapshot, now, batch_id)], _LOG_SCHEMA)
+    record = spark.createDataFrame([(snapshot.rsplit("/", 1)[-1], snapshot, now, batch_id, version)], _LOG_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_published")
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the latest published snapshot under ``root``, or None."""
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).json(f"{root.rstrip('/')}/_published")
-    except Exception:
-        return None
-    latest = log.orderBy(F.desc("published_at"), F.desc("snapshot")).select("path").limit(1).collect()
-    return latest[0][0] if latest else None
+    log = _log(spark, root)
+    return log.agg(F.max_by("path", F.struct(*_ORDER))).first()[0] if log else None
 
 
 def published_batches(spark: SparkSession, root: str) -> list[str]:
@@ -69,11 +82,10 @@ def published_batches(spark: SparkSession, root: str) -> list[str]:
     A batch replayed after a restart publishes again; only its latest attempt counts, so
     no batch is counted twice.
     """
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).json(f"{root.rstrip('/')}/_published")
-    except Exception:
+    log = _log(spark, root)
+    if log is None:
         return []
     latest = (log.where(F.col("batch_id").isNotNull())
               .groupBy("batch_id")
-              .agg(F.max_by("path", F.struct("published_at", "snapshot")).alias("path")))
+              .agg(F.max_by("path", F.struct(*_ORDER)).alias("path")))
     return sorted(r[0] for r in latest.select("path").collect())

@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions import labels as L
 from salescope.functions.numeric import exact_mean, round_half_up
-from salescope.operators.joins import bounded_broadcast
 from salescope.schema import PURCHASE_SCHEMA
 from salescope.sources import snapshot
 from salescope.sources.tables import Star
@@ -29,8 +28,8 @@ from salescope.sources.tables import Star
 def running_monthly_totals(purchases: DataFrame, star: Star) -> DataFrame:
     """Streaming aggregate: purchases and exact amount per month of the sales set."""
     sales = (purchases
-             .join(bounded_broadcast(star.payments.select("payment_id")), "payment_id", "left_semi")
-             .join(bounded_broadcast(star.channels.select("channel_id")), "channel_id", "left_semi")
+             .join(star.payments.select("payment_id"), "payment_id", "left_semi")
+             .join(star.channels.select("channel_id"), "channel_id", "left_semi")
              .join(star.shopper.select("customer_id"), "customer_id", "left_semi"))
     return (sales.groupBy(L.month_number("purchase_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("total")))

@@ -1,21 +1,8 @@
-"""Joins that guard against large broadcasts and hot keys."""
+"""Joins that guard against large broadcasts."""
 
 from pyspark.sql import functions as F
 
-from salescope.operators.joins import bounded_broadcast, fits, hot_keys, skew_safe_join
-
-
-def test_hot_key_split_gives_the_plain_join(spark):
-    # One key carries a third of the rows, as a shared walk-in account would.
-    big = spark.range(3000).select(
-        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") + 100).alias("k"),
-        F.col("id").alias("row"))
-    big = big.union(spark.createDataFrame([(None, -1)], "k long, row long"))
-    dim = spark.range(0, 4000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("attr"))
-    assert [r["k"] for r in hot_keys(big, "k", 0.01).collect()] == [7]
-    got = sorted(map(tuple, skew_safe_join(big, dim, "k", 0.01).select("k", "row", "attr").collect()))
-    want = sorted(map(tuple, big.join(dim, "k").select("k", "row", "attr").collect()))
-    assert got == want and len(got) == 3000
+from salescope.operators.joins import bounded_broadcast, fits
 
 
 def test_bounded_broadcast_checks_the_size(spark):

@@ -51,7 +51,7 @@ def test_exact_quantiles_match_linear_interpolation(spark, buckets, limit):
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     got = {(r["variable"], r["prob"]): float(r["quantile"])
            for r in quantiles.exact_quantiles(quantiles.value_counts(df), probs, buckets=buckets,
-                                                       single_pass_limit=limit).collect()}
+                                                       small=limit).collect()}
     for key in "abcd":
         values = [float(v) for k, v in rows if k == key]
         for q in probs:

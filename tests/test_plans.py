@@ -55,13 +55,10 @@ def test_positions_use_a_range_sort_not_one_partition(spark, sf001):
     assert df.rdd.getNumPartitions() >= 1
 
 
-def test_orphans_do_not_shuffle_purchase_rows(spark, sf001):
-    plan = _plan(staging.orphan_rows(spark, sf001))
-    lines = plan.splitlines()
-    for i, line in enumerate(lines):
-        if "FileScan parquet" in line and "shop_purchase" in line and "purchase_id" in line:
-            above = "\n".join(lines[max(0, i - 3):i])
-            assert "Exchange hashpartitioning" not in above
+@pytest.mark.parametrize("query", [staging.orphan_rows, star.sales_view, star.sales_page])
+def test_row_level_queries_read_purchases_once(spark, sf001, query):
+    plan = _plan(query(spark, sf001))
+    assert sum("FileScan parquet" in line and "shop_purchase" in line for line in plan.splitlines()) == 1
 
 
 @pytest.mark.parametrize("query", [staging.describe_numeric, staging.iqr_outliers, staging.staged_quality_report,
