@@ -26,10 +26,9 @@ _UNSPACED = "[\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\
 _WORDS = f"""if(octet_length(content) > length(content) AND content RLIKE '{_UNSPACED}',
     split(content, ' |(?<={_UNSPACED})(?=[^ ])|(?<=[^ ])(?={_UNSPACED})'), split(content, ' '))"""
 _PLACE = "named_struct('doc_id', doc_id, 'line', line, 'row', row)"
-#: Halves of a line of n words, seen as the shorter (m = n) or the longer (m = n - 1) of a pair.
+#: Hashes of the halves of a line of n words: head and tail as the shorter (m = n), then as the longer (m = n - 1) of a pair.
 _HALVES = """flatten(transform(array(n, n - 1), m -> array(
-    named_struct('half', xxhash64('head', m, slice(words, 1, m div 2)), 'side', 'head', 'longer', m < n),
-    named_struct('half', xxhash64('tail', m, slice(words, n - m + m div 2 + 1, m - m div 2)), 'side', 'tail', 'longer', m < n))))"""
+    xxhash64('head', m, slice(words, 1, m div 2)), xxhash64('tail', m, slice(words, n - m + m div 2 + 1, m - m div 2)))))"""
 #: Hash of a line by its words, each with its place, so that order and repeats count.
 _WHOLE = "aggregate(transform(words, (w, i) -> xxhash64(i, w)), 0L, (h, x) -> h ^ x)"
 #: For each word, the hash of the line without it, in which later words move up.  Neighbouring entries differ by one
@@ -65,7 +64,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
-    """``(row, line, near)`` for each line of ``docs (doc_id, text, row)`` that an earlier one makes superfluous.
+    """``(row, line, near, doc_id)`` for each line of ``docs (doc_id, text, row)`` that an earlier one makes superfluous.
 
     Lines are ordered by ``doc_id``, then by their place.  ``near`` tells near copies from equal lines.
     """
@@ -78,7 +77,8 @@ def repeated_lines(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
     many = first.where("copies > 1").select(F.col("h1").alias("_h1"), F.col("h2").alias("_h2"), "first")
     equal = marked.join(many, (marked["h1"] == many["_h1"]) & (marked["h2"] == many["_h2"])).where("place <> first")
 
-    halves = first.select("_row", "_line", F.inline("halves"))
+    halves = first.select("_row", "_line", F.posexplode("halves").alias("_at", "half")).select(
+        "_row", "_line", "half", F.when(F.col("_at") % 2 == 0, "head").otherwise("tail").alias("side"), (F.col("_at") > 1).alias("longer"))
     shared = halves.groupBy(F.col("half").alias("_half")).agg(
         F.count("*").alias("n"), F.bool_and("longer").alias("all_longer")).where("n > 1 AND NOT all_longer")
     open_lines = halves.join(shared, halves["half"] == shared["_half"], "left_semi")
@@ -100,8 +100,8 @@ def repeated_lines(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
     a = candidates.select(F.col("place").alias("_a"), F.col("words").alias("a"))
     b = candidates.select(F.col("place").alias("_b"), F.col("words").alias("b"))
     near = met.join(a, met["place"] == a["_a"]).join(b, met["earlier"] == b["_b"]).where(_ONE_EDIT)
-    return equal.select("place.row", "place.line", F.lit(False).alias("near")).union(
-        near.select("place.row", "place.line", F.lit(True)).distinct())
+    return equal.select("place.row", "place.line", F.lit(False).alias("near"), "place.doc_id").union(
+        near.select("place.row", "place.line", F.lit(True), "place.doc_id").distinct())
 
 
 def without_repeated_lines(docs: DataFrame, least: int = MIN_WORDS, keep_row: bool = False) -> DataFrame:
@@ -114,9 +114,9 @@ def without_repeated_lines(docs: DataFrame, least: int = MIN_WORDS, keep_row: bo
     column ``row`` tells those apart from others.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    gone = repeated_lines(docs, least).groupBy(F.col("row").alias("_row")).agg(
+    gone = repeated_lines(docs, least).groupBy(F.col("row").alias("_row"), F.col("doc_id").alias("_id")).agg(
         F.collect_set("line").alias("gone"), F.count_if("near").alias("n_near"), F.count_if(~F.col("near")).alias("n_equal"))
-    joined = docs.join(gone, docs["row"] == gone["_row"], "left")
+    joined = docs.join(gone, (docs["row"] == gone["_row"]) & docs["doc_id"].eqNullSafe(gone["_id"]), "left")
     kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.expr(_KEPT))
     return joined.select("doc_id", *(["row"] if keep_row else []), kept.alias("text"), F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"),
                          F.coalesce("n_equal", F.lit(0)).alias("n_equal"), F.coalesce("n_near", F.lit(0)).alias("n_near"))

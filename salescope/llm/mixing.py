@@ -128,6 +128,11 @@ def _sized(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"))
 
 
+def _row() -> Column:
+    """A number for a row that also tells those apart that repeat or lack a ``doc_id``."""
+    return F.xxhash64("doc_id", "source", "text")
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, its source's size and target, and the words that the mix takes."""
     mix = take(_sized(read_table(spark, folder, "documents")))
@@ -137,8 +142,10 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 def mixed(docs: DataFrame) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it, and without those it leaves out.
 
-    Rows that share a ``doc_id`` are taken equally often, and rows without one are left out.
+    Copies are settled row by row, whether or not a ``doc_id`` is null or repeats.  Only rows that are
+    equal in ``doc_id``, source and text are taken equally often.
     """
-    copies = take(_sized(docs)).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return docs.join(copies, docs["doc_id"] == copies["_id"]).withColumn(
+    copies = take(_sized(docs.withColumn("doc_id", _row()))).groupBy(F.col("doc_id").alias("_row")).agg(
+        F.max("copies").alias("_copies")).where("_copies > 0")
+    return docs.withColumn("_own", _row()).join(copies, F.col("_own") == F.col("_row")).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))).select(*docs.columns)

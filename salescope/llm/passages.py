@@ -177,7 +177,8 @@ def _cut(data: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document recurs elsewhere, and a checksum of what does not."""
+    """How much of every document recurs elsewhere, and what does not with its checksum; a character cut in two shows as a replacement."""
     cut = without_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
-                      F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+                      F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -51,14 +51,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, bits)`` for every row of ``docs``, the fingerprint as a signed 64-bit integer."""
+    """``(doc_id, content, bits)`` for every row of ``docs``: a hash of its text, and the fingerprint as a signed 64-bit integer."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = np.array([fingerprint(x.as_py(), shingle_words) for x in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            bits = np.array([fingerprint(x.as_py(), shingle_words) for x in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bits.view(np.int64))],
+                                             ["doc_id", "content", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, bits bigint")
+    return docs.select("doc_id", F.xxhash64("text").alias("content"), "text").mapInArrow(
+        run, "doc_id bigint, content bigint, bits bigint")
 
 
 def _anchor_masks() -> list[np.ndarray]:
@@ -124,7 +126,7 @@ def near_fingerprints(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``(doc_id, bits, component_id)`` for every row of ``docs``.
+    """``(doc_id, content, bits, component_id)`` for every row of ``docs``; ``content`` is a hash of its text.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links between fingerprints at
     most ``max_bits`` bits apart, the document's own included.  Null and empty texts share
@@ -142,7 +144,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     smallest = ids.groupBy(F.col("component").alias("_component")).agg(F.min("first_id").alias("component_id"))
     named = ids.join(smallest, ids["component"] == smallest["_component"]).select(
         F.col("bits").alias("_bits"), "component_id")
-    return marked.join(named, marked["bits"] == named["_bits"]).select("doc_id", "bits", "component_id")
+    return marked.join(named, marked["bits"] == named["_bits"]).select("doc_id", "content", "bits", "component_id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,7 +156,8 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose near-duplicate group holds a smaller ``doc_id``.
 
-    Rows with a null ``doc_id`` stay, and so do all rows that repeat the kept ``doc_id``.
+    Each row is judged by its own text, also where a ``doc_id`` repeats.  Rows with a null ``doc_id``
+    stay, and so do rows that repeat the kept one's ``doc_id``.
     """
-    others = simhash_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_other"))
-    return docs.join(others, docs["doc_id"] == others["_other"], "left_anti")
+    others = simhash_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"))
+    return docs.join(others, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_content")), "left_anti")

@@ -9,6 +9,19 @@ import numpy as np
 from tokenizers import Tokenizer
 
 
+class _Numbers(dict):
+    """Numbers runs of text in the order in which they are first asked for; ``new`` are those not encoded yet."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, run: bytes) -> int:
+        self.new.append(run)
+        self[run] = number = len(self)
+        return number
+
+
 @functools.cache
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a file, one for each Python worker, so that tasks share what it remembers."""
@@ -36,7 +49,7 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.number = _Numbers()
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
 
@@ -46,11 +59,13 @@ class WordTokenizer:
             self._forget()
         split = [None if text and "<|" in text and any(s in text for s in self.specials) else _runs(text or "")
                  for text in texts]
-        self._learn({run for runs in split if runs for run in runs})
-        return [self._whole(text) if runs is None else self._joined(runs) for text, runs in zip(texts, split)]
+        numbers = [None if runs is None else np.fromiter(map(self.number.__getitem__, runs), np.int64, len(runs)) for runs in split]
+        self._learn()
+        return [self._whole(text) if own is None else self._joined(own) for text, own in zip(texts, numbers)]
 
-    def _learn(self, runs: set[bytes]) -> None:
-        new = [run for run in runs if run not in self.number]
+    def _learn(self) -> None:
+        """Encode the runs that were numbered since the last time."""
+        new, self.number.new = self.number.new, []
         parts, counts = [self.ids], []
         for at in range(0, len(new), 5000):
             some = new[at:at + 5000]
@@ -59,17 +74,15 @@ class WordTokenizer:
             parts.append(ids[ids != self.border_id])
             counts.append(np.diff(borders, prepend=-1) - 1)
         if new:
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
             self.ids = np.concatenate(parts)
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(counts))])
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _joined(self, runs: list[bytes]) -> np.ndarray:
-        if not runs:
+    def _joined(self, number: np.ndarray) -> np.ndarray:
+        if not len(number):
             return np.zeros(0, np.uint32)
-        number = np.fromiter(map(self.number.__getitem__, runs), np.int64, len(runs))
         first = self.starts[number]
         counts = self.starts[number + 1] - first
         ends = np.cumsum(counts)

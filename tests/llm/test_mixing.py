@@ -70,5 +70,12 @@ def test_mixed_rows_and_empty_table(spark):
     _, docs = docs_of(spark, 3)
     mix = mixing.mixed(docs)
     assert mix.columns == docs.columns
-    copies = {r["doc_id"]: r["copies"] for r in mixing.take(mixing._sized(docs)).collect() if r["copies"]}
-    assert {r["doc_id"]: r["count"] for r in mix.groupBy("doc_id").count().collect()} == copies
+    by_row = docs.withColumn("doc_id", mixing._row())
+    copies = {r["doc_id"]: r["copies"] for r in mixing.take(mixing._sized(by_row)).collect() if r["copies"]}
+    assert {r["row"]: r["count"] for r in mix.groupBy(mixing._row().alias("row")).count().collect()} == copies
+
+
+def test_rows_without_or_with_repeated_ids_are_mixed_one_by_one(spark):
+    rows = [(None if i % 3 else 7, f"word{i} " * 10, "a", "x") for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string, copies string")
+    assert sorted(map(tuple, mixing.mixed(frame).collect()), key=repr) == sorted(rows, key=repr)

@@ -106,3 +106,10 @@ def test_large_groups_are_compared_in_blocks(spark):
     rows = spark.createDataFrame([(b,) for b in bits], "bits bigint")
     from salescope.llm.components import connected_components
     assert {r["component"] for r in connected_components(simhash.near_fingerprints(rows)).collect()} == {bits[0]}
+
+
+def test_unique_texts_stay_where_ids_repeat(spark):
+    a, b = "one two three four five six", "quite another text with other words"
+    rows = [(3, a), (5, a), (5, b), (None, b)]
+    got = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(3, a), (5, b), (None, b)], key=repr)
