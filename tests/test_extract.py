@@ -86,10 +86,16 @@ def test_quarantine_job_writes_both_tables(spark, data_root):
     assert raw.count() > out.count()
 
 
-def test_prepare_gate_writes_nothing_on_dirty_input(spark, data_root):
-    out = prepare.prepare_sales(spark, os.path.join(data_root, "sf0.01"))
-    assert out.count() == 0
+def test_prepare_gate_writes_nothing_on_dirty_input(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.01")
+    with pytest.raises(prepare.GateFailed) as failed:
+        prepare.run_prepare(spark, spark.read.parquet(f"{folder}/raw_extract.parquet"), str(tmp_path / "dirty"))
+    assert failed.value.report["bad_codes"] and failed.value.report["invalid_codes"]["gender"]
+    assert not os.path.exists(tmp_path / "dirty")
+    out = prepare.prepare_sales(spark, folder)
     assert out.columns == ["file_name", "line_no", *STAGED_COLUMNS]
+    accepted = spark.read.parquet(f"{folder}/accepted_extract.parquet").where("line_no > 1 AND rtrim('\\r', text) <> ''")
+    assert out.count() == accepted.count()
 
 
 def test_prepare_writes_clean_table_and_profiles(spark, tmp_path):

@@ -144,9 +144,14 @@ def test_load_star_all_or_nothing(spark, sf001, tmp_path):
     assert not os.path.exists(dirty_root)
 
 
-def test_load_star_rejects_dirty_staging(spark, sf001):
+def test_load_star_rejects_dirty_staging(spark, sf001, tmp_path):
+    cats = Star.read(spark, sf001)
+    with pytest.raises(load.LoadRejected):
+        load.run_load_star(spark, load.read_staged_with_position(spark, sf001), cats.payments, cats.channels, str(tmp_path / "dirty"))
+    assert not os.path.exists(tmp_path / "dirty")
     out = load.load_star(spark, sf001)
-    assert out.count() == 0 and out.columns == list(PURCHASE_COLUMNS)
+    accepted = spark.read.parquet(f"{sf001}/accepted_staging.parquet")
+    assert out.columns == list(PURCHASE_COLUMNS) and out.count() == accepted.count()
 
 
 def test_load_with_rejects_matches_rules(spark, data_root):
