@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.session import ensure_checkpoint_dir
+from salescope.session import run_dir
 from salescope.sources.tables import read_table
 
 #: Shorter lines are near each other by chance, so only their exact copies go.  One edit in five words keeps 0.8 of a line.
@@ -57,6 +57,13 @@ _KEPT = """transform(array(split(text, '\\n')), all -> array_join(transform(
     array_except(sequence(0, size(all) - 1), gone), i -> all[i]), '\\n'))[0]"""
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared work folder and read back; compressed, unlike a checkpoint."""
+    path = run_dir(rows.sparkSession, "lines")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, row, line, content, words, n)`` for every line that is not blank."""
     lines = docs.select("doc_id", "row", F.posexplode(F.split("text", "\n")).alias("line", "content")).where(F.col("content").rlike(r"\S"))
@@ -68,12 +75,11 @@ def repeated_lines(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
 
     Lines are ordered by ``doc_id``, then by their place.  ``near`` tells near copies from equal lines.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     marked = _lines(docs).select(F.expr(_PLACE).alias("place"), F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"),
                                  F.when(F.col("n") >= least, F.expr(_HALVES)).alias("halves"))
-    first = marked.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("copies"),
+    first = _stored(marked.groupBy("h1", "h2").agg(F.min("place").alias("first"), F.count("*").alias("copies"),
                                            F.any_value("halves").alias("halves")).select(
-        "*", F.col("first.row").alias("_row"), F.col("first.line").alias("_line")).checkpoint()
+        "*", F.col("first.row").alias("_row"), F.col("first.line").alias("_line")))
     many = first.where("copies > 1").select(F.col("h1").alias("_h1"), F.col("h2").alias("_h2"), "first")
     equal = marked.join(many, (marked["h1"] == many["_h1"]) & (marked["h2"] == many["_h2"])).where("place <> first")
 
@@ -86,8 +92,9 @@ def repeated_lines(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
         "_row").agg(F.collect_list(F.struct("_line", "ways")).alias("opened"))
 
     texts = docs.select("doc_id", "text", "row")
-    candidates = texts.join(opened, texts["row"] == opened["_row"]).select("doc_id", "row", F.inline(F.expr(_OPENED))).select(
-        F.expr(_PLACE).alias("place"), "ways", F.expr(_WORDS).alias("words")).withColumn("n", F.size("words")).checkpoint()
+    candidates = _stored(texts.join(opened, texts["row"] == opened["_row"]).select("doc_id", "row", F.inline(F.expr(_OPENED))).select(
+        F.expr(_PLACE).alias("place"), "ways", "content")).select(
+        "place", "ways", F.expr(_WORDS).alias("words")).withColumn("n", F.size("words"))
     hashed = candidates.withColumn("whole", F.expr(_WHOLE)).withColumn(
         "shortened", F.expr(f"if(exists(ways, w -> w.longer), {_SHORTENED}, null)"))
     variants = hashed.select("place", "words", "n", "whole", "shortened", F.inline("ways")).select(
