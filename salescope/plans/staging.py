@@ -340,7 +340,7 @@ def basic_statistics_of(star: Star) -> DataFrame:
 
 
 def approx_numeric_profile(spark: SparkSession, folder: str, accuracy: int = 10_000,
-                           rsd: float = 0.02) -> DataFrame:
+                           rsd: float = 0.01) -> DataFrame:
     """Approximate quartiles and distinct counts with exact n, min and max.
 
     ``percentile_approx`` keeps a bounded sketch per column (rank error below
@@ -368,7 +368,7 @@ def approx_numeric_profile(spark: SparkSession, folder: str, accuracy: int = 10_
     return out.orderBy("_order").drop("_order")
 
 
-def approx_distinct_buyers_by_month(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_buyers_by_month(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Exact purchases and approximate distinct buyers per year-month of all purchases."""
     p = Star.read(spark, folder).purchases
     per = p.groupBy(L.year_month("purchase_date").alias("year_month")).agg(
