@@ -97,17 +97,31 @@ def _base_rules() -> list[dict]:
     return [_rule(label, phrase, [phrase], phrase, 0, 0.5) for phrase, label in BASE.items()]
 
 
-#: All matches of the rules whose keyword occurs: pieces between the matches give their places.
-_DETECT = f"""flatten(transform(filter({{rules}}, r -> contains(words, r.phrase) AND exists(r.keywords, k -> contains(words, k))), r -> transform(
-    array(named_struct('pieces', split(words, r.pattern, -1), 'found', regexp_extract_all(words, r.pattern, 0))), m -> aggregate(
+#: Texts are searched in parts of so many characters, so that time grows with their length alone.  A part is read with so
+#: many characters of its neighbours, more than any rule matches.
+_PART, _AROUND = 8192, 256
+_PARTS = f"""transform(array(if(length(words) <= {_PART}, array(words), regexp_extract_all(words, '(?s).{{1,{_PART}}}', 0))), p -> transform(p, (own, i) ->
+    named_struct('text', concat(if(i > 0, right(p[i - 1], {_AROUND}), ''), own, if(i + 1 < size(p), left(p[i + 1], {_AROUND}), '')),
+                 'at', i * {_PART}, 'before', if(i > 0, {_AROUND}, 0), 'size', length(own))))[0]"""
+#: All matches of the rules whose keyword occurs in a part: pieces between the matches give their places.
+_DETECT = f"""flatten(transform(filter({{rules}}, r -> contains(t.text, r.phrase) AND exists(r.keywords, k -> contains(t.text, k))), r -> transform(
+    array(named_struct('pieces', split(t.text, r.pattern, -1), 'found', regexp_extract_all(t.text, r.pattern, 0))), m -> aggregate(
         m.found, named_struct('at', length(m.pieces[0]), 'out', cast(array() AS array<{_FOUND}>)),
         (s, x) -> named_struct(
             'at', s.at + length(x) + length(m.pieces[size(s.out) + 1]),
             'out', array_append(s.out, named_struct('label', r.label, 'start', s.at, 'end', s.at + length(x),
                                                     'priority', r.priority, 'certainty', r.certainty))),
         s -> s.out))[0]))"""
-_SUPPRESS = """filter(found, d -> NOT exists(found, e -> e.start <= d.start AND e.end >= d.end AND (
-    e.priority > d.priority OR e.priority = d.priority AND e.end - e.start > d.end - d.start)))"""
+_SUPPRESS = """NOT exists(found, e -> e.start <= d.start AND e.end >= d.end AND (
+    e.priority > d.priority OR e.priority = d.priority AND e.end - e.start > d.end - d.start))"""
+
+
+def _detections(rules: str, kept: str) -> str:
+    """SQL for the matches that start in each of ``parts`` and meet the condition ``kept``, by their places in the whole text."""
+    return f"""flatten(transform(parts, t -> transform(array({_DETECT.format(rules=rules)}), found -> transform(
+        filter(found, d -> d.start >= t.before AND d.start < t.before + t.size AND {kept}),
+        d -> named_struct('label', d.label, 'start', d.start - t.before + t.at, 'end', d.end - t.before + t.at,
+                          'priority', d.priority, 'certainty', d.certainty)))[0]))"""
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
@@ -126,9 +140,9 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", spaced.alias("words")).withColumn(
         "hit", functools.reduce(operator.or_, (F.contains("words", F.lit(p)) for p in phrases)))
     none = f"cast(array() AS array<{_FOUND}>)"
-    return (texts.withColumn("base", F.expr(f"if(hit, {_DETECT.format(rules=literal(_base_rules()))}, {none})"))
-            .withColumn("found", F.expr(f"if(hit, {_DETECT.format(rules=literal(every))}, {none})"))
-            .withColumn("found", F.expr(_SUPPRESS)).drop("hit"))
+    return (texts.withColumn("parts", F.expr(f"if(hit, {_PARTS}, NULL)"))
+            .withColumn("base", F.expr(f"if(hit, {_detections(literal(_base_rules()), 'true')}, {none})"))
+            .withColumn("found", F.expr(f"if(hit, {_detections(literal(every), _SUPPRESS)}, {none})")).drop("hit", "parts"))
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,3 +60,24 @@ def test_every_name_has_one_of_its_keywords():
     for label, names, keywords in licences.NAMES:
         for name in spellings(names):
             assert re.search(names, name) and any(f" {k}" in f" {name}" for k in keywords.split("|")), (label, name)
+
+
+def test_long_texts_are_searched_in_parts(spark):
+    rng = random.Random(2)
+    bits = ["licensed under the MIT License", "cc by", "GNU lesser general public license 3 license", "ü\U0001F600 word", "all rights reserved", "x"]
+    text = " ".join(rng.choices(bits, k=4000))
+    many = "all rights reserved. Released under the MIT license. " * 50_000
+    frame = spark.createDataFrame([(0, text, "", ""), (1, many, "", "")], SCHEMA)
+    got = {r["doc_id"]: r for r in licences.licence_notices(frame).selectExpr(
+        "doc_id", "words", "if(doc_id = 0, base, NULL) AS base", "if(doc_id = 0, found, NULL) AS found", "size(base) AS n", "size(found) AS m").collect()}
+    assert got[1]["n"] == 50_000 and got[1]["m"] == 50_000
+    words = got[0]["words"]
+    assert sorted((d["start"], d["end"]) for d in got[0]["base"]) == sorted(
+        m.span() for phrase in licences.BASE for m in re.finditer(f"(?<= ){phrase}(?= )", words))
+    every = [(m.start(), m.end(), r["priority"], r["label"]) for r in licences.rules() for m in re.finditer(r["pattern"], words)]
+    ends = {}
+    for d in every:
+        ends.setdefault(d[0] // 300, []).append(d)
+    near = lambda d: ends.get(d[0] // 300, []) + ends.get(d[0] // 300 - 1, [])
+    left = [d for d in every if not any(e[0] <= d[0] and e[1] >= d[1] and (e[2], e[1] - e[0]) > (d[2], d[1] - d[0]) for e in near(d))]
+    assert sorted((d["start"], d["end"], d["priority"], d["label"]) for d in got[0]["found"]) == sorted(left)
