@@ -117,24 +117,28 @@ def vector_groups(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     Two vectors are linked if their labels are equal and their cosine is at least ``threshold``.
     Vectors without a label or a direction, or with nulls or non-finite components, and vectors of different lengths, are never
     linked.  Equal vectors are compared with the others once and count as often as they occur.
-    Rows are expected to have unique ids; other columns are ignored.
+    Rows that repeat an id are vectors like any others, each with a row of its own in the result.  Other columns
+    are ignored.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    valid = vectors.where(f"label IS NOT NULL AND {usable('embedding')}").select("vec_id", "label", "embedding")
-    classes = valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")).checkpoint()
+    comparable = f"label IS NOT NULL AND {usable('embedding')}"
+    valid = vectors.where(comparable).select("vec_id", "label", "embedding")
+    classes = valid.groupBy("label", "embedding").agg(F.min("vec_id").alias("least"), F.count("*").alias("copies")).withColumn(
+        "rep", F.monotonically_increasing_id()).checkpoint()
     links = near_vectors(classes, threshold).checkpoint()
     counts = links.groupBy("a").agg(F.sum("links").alias("links"))
     reach = connected_components(links.select("a", "b"))
+    least = (reach.join(classes.select("rep", "least"), reach["node"] == classes["rep"]).groupBy(F.col("component").alias("_root"))
+             .agg(F.min("least").alias("_component")))
+    reach = reach.join(least, reach["component"] == least["_root"]).select("node", "_component")
     named = (classes.join(counts, classes["rep"] == counts["a"], "left").join(reach, classes["rep"] == reach["node"], "left")
              .select(F.col("label").alias("_label"), F.col("embedding").alias("_embedding"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("_links"),
-                     F.coalesce("component", "rep").alias("_component")))
-    own = valid.join(named, (valid["label"] == named["_label"]) & (valid["embedding"] == named["_embedding"])).select(
-        F.col("vec_id").alias("_id"), "_links", "_component")
-    component = F.coalesce("_component", "vec_id")
-    return vectors.join(own, vectors["vec_id"] == own["_id"], "left").select(
-        "vec_id", F.coalesce("_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"))
+                     F.coalesce("_component", "least").alias("_component")))
+    linked = valid.join(named, (valid["label"] == named["_label"]) & (valid["embedding"] == named["_embedding"])).select(
+        "vec_id", F.col("_links").cast("bigint").alias("n_links"), F.col("_component").alias("component_id"))
+    alone = vectors.where(f"NOT ({comparable})").select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -67,7 +67,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both tables are ``(vec_id, v)`` with integer vectors whose products fit 64 bits; a vector
     is compared with those of its own length.  Returns ``(query_id, rank, vec_id, score)``,
-    ranks from 1, equal scores in order of ``vec_id``.  Queries go to all tasks in batches of
+    ranks from 1, equal scores in order of ``vec_id``.  Every row is a candidate, so a repeated vector
+    takes a rank for each of its rows; a query whose id repeats is asked once, with the least of its
+    vectors.  Rows without a vector take no part.  Queries go to all tasks in batches of
     bounded size, and each batch reads the vectors once, without moving them.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,6 +96,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
                                                  ["query_id", "vec_id", "score"])
 
+    vectors = vectors.select("vec_id", "v").where("vec_id IS NOT NULL AND v IS NOT NULL")
+    queries = queries.where("vec_id IS NOT NULL AND v IS NOT NULL").groupBy("vec_id").agg(F.min("v").alias("v"))
     stored, count = _blocks(vectors), queries.count()
     batches, hits = max(1, math.ceil(count / QUERIES_AT_ONCE)), None
     for number in range(batches):

@@ -76,3 +76,13 @@ def test_empty_tables(spark):
     assert cosine.vector_groups(empty).count() == 0
     nothing = spark.createDataFrame([], "vec_id bigint, v array<bigint>")
     assert search.top_k(nothing, nothing, 3).count() == 0
+
+
+def test_repeated_ids(spark):
+    rows = [(1, [1.0, 0.0], 0, "", ""), (1, [1.0, 0.0], 0, "", ""), (2, [0.0, 1.0], 0, "", ""), (2, [1.0, 0.01], 0, "", ""), (None, None, None, "", "")]
+    got = cosine.vector_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(
+        [(1, 2, 1, True), (1, 2, 1, True), (2, 0, 2, True), (2, 2, 1, False), (None, 0, None, True)], key=repr)
+    frame = spark.createDataFrame([(1, [1, 0]), (1, [1, 0]), (2, [3, 0]), (2, [3, 0]), (3, [2, 0]), (4, None), (None, [9, 9])], "vec_id bigint, v array<bigint>")
+    found = search.top_k(frame, frame.where("vec_id = 1"), 3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(1, 1, 2, 3), (1, 2, 2, 3), (1, 3, 3, 2)]
