@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.extract_text import clean_field, strip_one_cr
-from salescope.schema import EXTRACT_HEADER
+from salescope.functions.extract_text import clean_field, parse_field, strip_one_cr
+from salescope.schema import EXTRACT_HEADER, STAGED_TYPES
 from salescope.session import run_dir
 
 FIELD_COUNT = len(EXTRACT_HEADER)
@@ -78,6 +78,19 @@ def bind_fields(lines: DataFrame) -> DataFrame:
     })
 
 
+def lines_with_customer(raw: DataFrame, name: str) -> DataFrame:
+    """All lines of ``raw`` as they are, with the customer id that a data line carries as column ``name``.
+
+    The id stands where the header of the line's file has it, however many fields the line has.
+    Headers, blank lines and lines without a readable id have null.
+    """
+    place = [column for _, column in EXTRACT_HEADER].index("customer_id")
+    heads = stored_headers(raw).select(F.col("file_name").alias("_file"), F.col("perm")[place].alias("_at"))
+    field = F.get(F.split(strip_one_cr(F.col("text")), ";", -1), F.col("_at"))
+    owner = F.when(F.col("line_no") > 1, parse_field(clean_field(field), STAGED_TYPES["customer_id"]))
+    return raw.join(heads, raw["file_name"] == heads["_file"], "left").select(*[raw[c] for c in raw.columns], owner.alias(name))
+
+
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
     """Delivered extract text files as lines: ``line_id, file_name, line_no, text``.
 

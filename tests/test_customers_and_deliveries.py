@@ -13,6 +13,7 @@ from salescope.sources import snapshot
 from tests.compare import duck, same_rows
 
 SQL_CASES = {
+    "channel_switching": customers.channel_switching,
     "cohort_retention": customers.cohort_retention,
     "customer_value_scores": customers.customer_value_scores,
     "sales_cube": sales.sales_cube,
