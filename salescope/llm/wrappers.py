@@ -260,20 +260,45 @@ def host_wrappers(parsed: DataFrame) -> DataFrame:
     return dealt.groupBy("host", "part").applyInPandas(align, "host string, shape string, main array<boolean>, wrapper string")
 
 
+def template_texts(chosen: DataFrame) -> DataFrame:
+    """``(host, template)``: hashes of the texts in ``chosen (host, texts)`` that stand on most pages of a host, wherever they stand.
+
+    Pages count as different if their longest texts differ, so an article's copies and near copies
+    count once and do not make its paragraphs a template.  A host has at most twice as many such texts as a page has
+    on average.
+    """
+    longest = F.array_max(F.transform("texts", lambda t: F.struct(F.length(t).alias("size"), t.alias("text"))))["text"]
+    pages = chosen.where(F.size("texts") > 0).select("host", F.xxhash64(longest).alias("body"), "texts")
+    counts = pages.select("host", "body").distinct().groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("all"))
+    found = (pages.select("host", "body", F.explode(F.transform("texts", lambda t: F.xxhash64(t))).alias("mark")).distinct()
+             .groupBy("host", "mark").agg(F.count("*").alias("pages")).where(F.col("pages") >= _ENOUGH_PAGES))
+    return (found.join(counts, found["host"] == counts["_host"]).where(F.col("pages") * 2 > F.col("all"))
+            .groupBy("host").agg(F.collect_list("mark").alias("template")))
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, wrapper)`` for every row of ``pages (page_id, url, html)``.
 
     ``text`` has the blocks of the main text in page order, one a line, with character
     references decoded and white space inside a block as one space.  It is empty if there is none, as for
-    null and empty pages.  ``wrapper`` is the expression inferred for the page's host; pages without a
-    valid url are taken for one host.  Other columns are ignored.
+    null and empty pages.  Texts that most pages of a host share are left out, also within an article.  ``wrapper`` is the
+    expression inferred for the page's host; pages without a valid url are taken for one host.  Other columns are ignored.
     """
-    parsed, path = _parsed(pages), run_dir(pages.sparkSession, "wrappers")
-    host_wrappers(parsed).write.parquet(path)  # small as a rule: Spark sees its size and sends it to the pages, or else joins by key
-    known = pages.sparkSession.read.parquet(path).select(F.col("host").alias("_host"), F.col("shape").alias("_shape"), "main", "wrapper")
-    text = F.expr("array_join(transform(filter(arrays_zip(texts, slots), x -> main[x.slots]), x -> x.texts), '\n')")
-    return parsed.join(known, (parsed["host"] == known["_host"]) & (parsed["shape"] == known["_shape"])).select(
-        "page_id", "url", text.alias("text"), "wrapper")
+    spark, path = pages.sparkSession, run_dir(pages.sparkSession, "wrappers")
+    _parsed(pages).write.option("compression", "zstd").parquet(f"{path}/parsed")
+    parsed = spark.read.parquet(f"{path}/parsed")
+    # small as a rule: Spark sees their size and sends them to the pages, or else joins by key
+    host_wrappers(parsed).write.parquet(f"{path}/wrappers")
+    known = spark.read.parquet(f"{path}/wrappers").select(F.col("host").alias("_host"), F.col("shape").alias("_shape"), "main", "wrapper")
+    main = F.expr("transform(filter(arrays_zip(texts, slots), x -> main[x.slots]), x -> x.texts)")
+    chosen = parsed.join(known, (parsed["host"] == known["_host"]) & (parsed["shape"] == known["_shape"])).select(
+        "page_id", "url", "host", "wrapper", main.alias("texts"))
+    # among main texts alone: a list of related pages may name an article on every page
+    template_texts(chosen).write.parquet(f"{path}/templates")
+    shared = spark.read.parquet(f"{path}/templates").select(F.col("host").alias("_site"), "template")
+    own = F.expr("if(template IS NULL, texts, filter(texts, x -> NOT array_contains(template, xxhash64(x))))")
+    return chosen.join(shared, chosen["host"] == shared["_site"], "left").select(
+        "page_id", "url", F.array_join(own, "\n").alias("text"), "wrapper")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,10 @@
 import os
+import random
 import re
 from html import unescape
 
+import pytest
+
 from salescope.llm import wrappers
 
 SCHEMA = "page_id bigint, url string, html string, text string, wrapper int"
@@ -16,8 +19,8 @@ def texts(spark, pages):
 
 
 def test_article_without_its_surroundings(spark):
-    body = "<h2>Title &amp; {n}</h2><p>One <b>bold</b> word&nbsp;{n}<br>next\n line<p>a &lt;b&gt; c<ul><li>x{n}<li>y</ul><p>end"
-    expected = "Title & {n}\nOne bold word {n} next line\na <b> c\nx{n}\ny\nend"
+    body = "<h2>Title &amp; {n}</h2><p>One <b>bold</b> word&nbsp;{n}<br>next\n line<p>a &lt;b&gt; c{n}<ul><li>x{n}<li>y{n}</ul><p>end {n}"
+    expected = "Title & {n}\nOne bold word {n} next line\na <b> c{n}\nx{n}\ny{n}\nend {n}"
     pages = [("http://a.b/%d" % n, PAGE.format(n=n, article="<article>" + body.format(n=n) + "</article>")) for n in range(5)]
     pages += [("http://c.d/%d" % n, PAGE.format(n=n, article="<div>" + body.format(n=n) + "</div><div><p>Same on all pages</p></div>"))
               for n in range(5)]
@@ -84,3 +87,25 @@ def test_copies_of_a_page_are_no_template(spark):
     assert {got[n] for n in range(5)} == {"Title\nOnly paragraph"}
     assert {got[n] for n in range(5, 9)} == {"Copied\nown block"}
     assert [got[n] for n in range(9, 13)] == [f"Other {n}" for n in range(4)]
+
+
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div>{}</div>"])
+def test_texts_on_most_pages_of_a_host_go(spark, around):
+    rng = random.Random(3)
+    shared = ["Subscribe to our weekly letter today", "Read more"]
+    pages = []
+    for i in range(40):
+        host = f"https://site{i % 4}.example/{i}"
+        own = [f"Paragraph {rng.random()} of page {i}" for _ in range(rng.randrange(1, 5))]
+        blocks = own + [s for s in shared if rng.random() < (0.9, 0.2)[shared.index(s)]]
+        rng.shuffle(blocks)
+        pages.append((host, blocks))
+    # near copies of one article: their common paragraphs are no template
+    pages += [(f"https://copies.example/{i}", ["The longest paragraph of an article that was copied", "its second", f"seen {i} times"]) for i in range(6)]
+    rows = [(i, url, around.format("".join(f"<p>{b}</p>" for b in blocks))) for i, (url, blocks) in enumerate(pages)]
+    got = {r["page_id"]: r["text"].split("\n") for r in wrappers.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    site = lambda url: url.split("/")[2]
+    for i, (url, blocks) in enumerate(pages):
+        others = [b for u, b in pages if site(u) == site(url)]
+        common = {s for s in shared if sum(s in b for b in others) * 2 > len(others)}
+        assert got[i] == [b for b in blocks if b not in common]
