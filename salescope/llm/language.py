@@ -189,8 +189,12 @@ def train(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CH
     hash of their ids, so the sample and the models stay as small for any corpus.  Rows without a
     language or a letter are left out.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(9)), "doc_id")
+    first = (F.xxhash64("doc_id", F.lit(9)), "doc_id")
+    order = Window.partitionBy("lang").orderBy(*first)
+    # the first of a language are among the first of its parts, so no task ranks all its texts
+    within = Window.partitionBy("lang", F.pmod(F.xxhash64("doc_id"), F.lit(256))).orderBy(*first)
     sample = (labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").select("doc_id", "lang", F.length("text").alias("n"))
+              .withColumn("place", F.row_number().over(within)).where(F.col("place") <= texts)
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts)
               .withColumn("before", F.sum("n").over(order) - F.col("n")).where(F.col("before") < chars)
               .select(F.col("doc_id").alias("_id"), "place"))
