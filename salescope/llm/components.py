@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node first links its larger neighbours,
     then its smaller ones, to the smallest node it knows.  Both use a grouped minimum, which
     is combined before the shuffle, and an equi-join, whose hot keys adaptive execution
-    splits; a node with a third of all links is no obstacle.  Each round is checkpointed to
+    splits; a node with a third of all links is no obstacle.  No side of a join is broadcast, as
+    the driver would hold the tables of several rounds at once.  Each round is checkpointed to
     the shared folder, so that a lost executor costs at most one round.
 
     Returns ``(node, component)`` for every node with a link to another one.  Loops, repeated
@@ -43,12 +44,12 @@ def _larger_to_smallest(links: DataFrame) -> DataFrame:
     smallest = both.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("low"))
     smallest = smallest.select("hub", F.least("hub", "low").alias("low"))
     # links run from the larger node (a) to the smaller one (b): b is the hub of its larger neighbours
-    return links.join(smallest, links["b"] == smallest["hub"]).select("a", F.col("low").alias("b")).distinct()
+    return links.join(smallest.hint("merge"), links["b"] == smallest["hub"]).select("a", F.col("low").alias("b")).distinct()
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("low"))
-    moved = links.join(smallest, links["a"] == smallest["hub"]).where("b <> low").select(
+    moved = links.join(smallest.hint("merge"), links["a"] == smallest["hub"]).where("b <> low").select(
         F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(smallest.select("hub", "low")).distinct()
