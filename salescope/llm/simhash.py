@@ -139,12 +139,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     first = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     links = near_fingerprints(marked, max_bits)
     reach = connected_components(links)
-    ids = first.join(reach, first["bits"] == reach["node"], "left").select(
+    # each side has a row for every fingerprint or group: merged, as the driver would build a broadcast one in its memory
+    ids = first.join(reach.hint("merge"), first["bits"] == reach["node"], "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("component"))
     smallest = ids.groupBy(F.col("component").alias("_component")).agg(F.min("first_id").alias("component_id"))
-    named = ids.join(smallest, ids["component"] == smallest["_component"]).select(
+    named = ids.join(smallest.hint("merge"), ids["component"] == smallest["_component"]).select(
         F.col("bits").alias("_bits"), "component_id")
-    return marked.join(named, marked["bits"] == named["_bits"]).select("doc_id", "content", "bits", "component_id")
+    return marked.join(named.hint("merge"), marked["bits"] == named["_bits"]).select("doc_id", "content", "bits", "component_id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,11 @@ def test_unique_texts_stay_where_ids_repeat(spark):
     rows = [(3, a), (5, a), (5, b), (None, b)]
     got = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted(map(tuple, got), key=repr) == sorted([(3, a), (5, b), (None, b)], key=repr)
+
+
+def test_groups_are_named_without_broadcasting_them(spark):
+    # texts made up for the test
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "one two three four"), (3, "five six seven")], "doc_id bigint, text string")
+    found = simhash.simhash_groups(docs)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
