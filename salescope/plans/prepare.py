@@ -27,7 +27,7 @@ from salescope.plans.staging import domain_check_of, range_rules
 from salescope.schema import CODED_COLUMNS, NUMERIC_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA, STAGED_TYPES
 from salescope.session import job_root
 from salescope.sources import snapshot
-from salescope.sources.extract import bind_fields, extract_lines, stored_headers, text_column
+from salescope.sources.extract import EXTRACT_COLUMNS, bound_texts, extract_lines, stored_headers, text_of
 from salescope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -46,17 +46,16 @@ class GateFailed(RuntimeError):
 
 
 def bound_lines(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Data lines with their text fields bound by header name, spread over the cluster.
+    """Data lines with their ``texts`` bound by header name, spread over the cluster.
 
     Headers come from the input as read; only the data lines are spread."""
-    return bind_fields(extract_lines(spread(raw), stored_headers(raw) if headers is None else headers))
+    return bound_texts(extract_lines(spread(raw), stored_headers(raw) if headers is None else headers))
 
 
 def read_raw_sales_of(raw: DataFrame) -> DataFrame:
     b = bound_lines(raw).where(F.col("bound"))
     return b.select(*KEY_COLUMNS, *[
-        (parse_date(F.col(text_column(c))) if c == "purchase_date" else F.col(text_column(c))).alias(c)
-        for c in STAGED_COLUMNS])
+        (parse_date(text_of(c)) if c == "purchase_date" else text_of(c)).alias(c) for c in STAGED_COLUMNS])
 
 
 def read_raw_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,14 +94,16 @@ def typed_lines(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     ``reasons``.  Reason codes: ``fields`` (not 12 fields or the header does not name
     them; no other reason then), ``null:C``, ``type:C``, ``domain:C`` and ``range:C``.
     """
-    b = bound_lines(raw, headers)
-    typed = b.select("line_id", *KEY_COLUMNS, "line", "bound",
-                     *[F.col(text_column(c)) for c in STAGED_COLUMNS],
-                     *[parse_field(F.col(text_column(c)), STAGED_TYPES[c]).alias(c) for c in STAGED_COLUMNS])
+    missing = lambda c: f"{c}_missing"
+    # Fields are parsed in a generator, which filters such as ``valid`` do not pass: below it, they would parse each field anew for every rule.
+    parsed = F.transform(F.array("texts"), lambda texts: F.struct(
+        *[parse_field(F.get(texts, F.lit(i)), STAGED_TYPES[c]).alias(c) for i, c in enumerate(EXTRACT_COLUMNS)],
+        *[F.get(texts, F.lit(i)).isNull().alias(missing(c)) for i, c in enumerate(EXTRACT_COLUMNS)]))
+    typed = bound_lines(raw, headers).select("line_id", *KEY_COLUMNS, "line", "bound", F.inline(parsed))
     checks: list[tuple[str, Column]] = []
     for c in STAGED_COLUMNS:
-        checks.append((f"null:{c}", F.col(text_column(c)).isNull()))
-        checks.append((f"type:{c}", F.col(text_column(c)).isNotNull() & F.col(c).isNull()))
+        checks.append((f"null:{c}", F.col(missing(c))))
+        checks.append((f"type:{c}", ~F.col(missing(c)) & F.col(c).isNull()))
     for c in CODED_COLUMNS:
         checks.append((f"domain:{c}", F.col(c).isNotNull() & ~_in_domain(c)))
     checks += [

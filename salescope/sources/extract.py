@@ -12,7 +12,7 @@ a shuffle join, in which AQE splits the partition of a file that holds a large s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.extract_text import clean_field, parse_field, strip_one_cr
@@ -20,11 +20,13 @@ from salescope.schema import EXTRACT_HEADER, STAGED_TYPES
 from salescope.session import run_dir
 
 FIELD_COUNT = len(EXTRACT_HEADER)
+#: Staging columns in the order of ``perm`` and ``texts``.
+EXTRACT_COLUMNS = tuple(column for _, column in EXTRACT_HEADER)
 
 
-def text_column(column: str) -> str:
-    """Name of the raw (trimmed, missing-as-null) text of a staging column."""
-    return f"{column}_text"
+def text_of(column: str) -> Column:
+    """The trimmed, missing-as-null text of a staging column, from ``texts``."""
+    return F.get("texts", F.lit(EXTRACT_COLUMNS.index(column)))
 
 
 def header_lines(raw: DataFrame) -> DataFrame:
@@ -64,18 +66,15 @@ def extract_lines(raw: DataFrame, headers: DataFrame | None = None) -> DataFrame
             .withColumn("fields", F.split("line", ";", -1)))
 
 
-def bind_fields(lines: DataFrame) -> DataFrame:
-    """Add one cleaned text column per staging column, bound by header name.
+def bound_texts(lines: DataFrame) -> DataFrame:
+    """Add ``texts``: the cleaned field of each of :data:`EXTRACT_COLUMNS`, bound by header name.
 
     ``bound`` is true when the line has exactly 12 fields and its header names all 12;
-    otherwise every text column is null.
+    otherwise ``texts`` is null.
     """
     bound = F.coalesce(F.col("header_ok"), F.lit(False)) & (F.size("fields") == FIELD_COUNT)
-    with_bound = lines.withColumn("bound", bound)
-    return with_bound.withColumns({
-        text_column(col): F.when(F.col("bound"), clean_field(F.get(F.col("fields"), F.col("perm")[i])))
-        for i, (_, col) in enumerate(EXTRACT_HEADER)
-    })
+    texts = F.transform("perm", lambda place: clean_field(F.get(F.col("fields"), place)))
+    return lines.withColumn("bound", bound).withColumn("texts", F.when(F.col("bound"), texts))
 
 
 def lines_with_customer(raw: DataFrame, name: str) -> DataFrame:
@@ -84,7 +83,7 @@ def lines_with_customer(raw: DataFrame, name: str) -> DataFrame:
     The id stands where the header of the line's file has it, however many fields the line has.
     Headers, blank lines and lines without a readable id have null.
     """
-    place = [column for _, column in EXTRACT_HEADER].index("customer_id")
+    place = EXTRACT_COLUMNS.index("customer_id")
     heads = stored_headers(raw).select(F.col("file_name").alias("_file"), F.col("perm")[place].alias("_at"))
     field = F.get(F.split(strip_one_cr(F.col("text")), ";", -1), F.col("_at"))
     owner = F.when(F.col("line_no") > 1, parse_field(clean_field(field), STAGED_TYPES["customer_id"]))

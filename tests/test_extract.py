@@ -123,3 +123,10 @@ def test_quarantine_snapshot_views(spark, data_root, tmp_path):
     assert clean.count() + len(rejected) == total
     assert all(r["text"] is not None and r["reasons"] for r in rejected)
     assert clean.columns == ["file_name", "line_no", *STAGED_COLUMNS]
+
+
+def test_valid_lines_are_parsed_once(spark):
+    raw = spark.range(3).selectExpr("id AS line_id", "cast(id AS string) AS file_name", "cast(id + 1 AS int) AS line_no", "'1;2' AS text")
+    typed = prepare.typed_lines(raw)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan(typed.where("valid")).count("RLIKE") <= plan(typed).count("RLIKE")
