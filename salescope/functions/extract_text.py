@@ -23,7 +23,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None",
 # ASCII white space trimmed around every field.
 ASCII_WHITESPACE = " \t\n\r\f\u000b"
 
-_INT_FORM = r"^-?[0-9]+(\.0+)?\z"
+_INT_FORM = r"^(-?[0-9]+)(\.0+)?\z"
 _MONEY_FORM = r"^-?[0-9]+(\.[0-9]+)?\z"
 _DATE_FORM = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{2}\z"
 
@@ -41,8 +41,7 @@ def clean_field(value: Column) -> Column:
 
 def parse_integer(text: Column, data_type: T.DataType) -> Column:
     """Typed integer, or null when the text is null, malformed or out of range."""
-    whole = F.regexp_extract(text, r"^(-?[0-9]+)", 1)
-    return F.when(text.rlike(_INT_FORM), whole.try_cast(data_type))
+    return F.regexp_extract(text, _INT_FORM, 1).try_cast(data_type)
 
 
 def parse_money(text: Column, data_type: T.DecimalType) -> Column:

@@ -113,3 +113,18 @@ def test_erasure_of_the_given_tables(spark, data_root):
     requests = spark.read.parquet(f"{folder}/erasure_request.parquet").collect()
     assert sum(r["requests"] for r in rows) == len(requests) and len(rows) == len({r["customer_id"] for r in requests})
     assert not same_rows(erasure.erase_from_all_tables(spark, folder).collect(), rows)
+
+
+def regexes(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+
+
+@pytest.fixture(scope="module")
+def few_valid(spark):
+    raw = spark.range(3).selectExpr("id AS line_id", "cast(id AS string) AS file_name", "cast(id + 1 AS int) AS line_no", "'1;2' AS text")
+    return prepare.typed_lines(raw).where("valid")
+
+
+def test_history_parses_each_line_once(few_valid):
+    # one for each money field and the date
+    assert regexes(history.customer_runs(few_valid)) == 3
