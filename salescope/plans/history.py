@@ -95,12 +95,14 @@ def month_completeness(spark: SparkSession, folder: str) -> DataFrame:
 def month_completeness_of(valid: DataFrame) -> DataFrame:
     """:func:`month_completeness` of valid lines ``(file_name, purchase_date, amount)``.
 
-    Lines are first reduced to one row for each month and delivery date.  Lines of files without a date in their
+    Lines are first reduced to one row for each file and month, then for each month and delivery date.  Lines of files without a date in their
     name are left out.
     """
-    days = (valid.select(L.year_month("purchase_date").alias("year_month"), delivered_on().alias("delivered_on"), "amount")
+    files = valid.groupBy("file_name", L.year_month("purchase_date").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("amount").alias("amount"))
+    days = (files.select("year_month", delivered_on().alias("delivered_on"), "purchases", "amount")
             .where("delivered_on IS NOT NULL").groupBy("year_month", "delivered_on")
-            .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast("decimal(22,3)").alias("amount")))
+            .agg(F.sum("purchases").alias("purchases"), F.sum("amount").cast("decimal(22,3)").alias("amount")))
     month = Window.partitionBy("year_month")
     so_far = month.orderBy("delivered_on")
     total = lambda column, window: F.sum(column).over(window)

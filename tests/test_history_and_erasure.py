@@ -128,3 +128,11 @@ def few_valid(spark):
 def test_history_parses_each_line_once(few_valid):
     # one for each money field and the date
     assert regexes(history.customer_runs(few_valid)) == 3
+
+
+def test_months_read_the_delivery_date_once_for_each_file(few_valid):
+    months = history.month_completeness_of(few_valid)
+    assert regexes(months) == 3
+    lines = months._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dated = next(i for i, line in enumerate(lines) if "AS delivered_on" in line)
+    assert sum("Aggregate" in line for line in lines[dated:]) == 1
